@@ -35,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their tables and streaming checkpoints below it.  It is never
     invented here: a job on a cluster must be told where shared storage is.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage so jobs can write tables"

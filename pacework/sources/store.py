@@ -35,11 +35,26 @@ class TableStore:
         out = []
         for st in fs.listStatus(p):
             child = st.getPath()
-            if st.isDirectory() and child.getName().startswith("v"):
+            if st.isDirectory() and child.getName()[:1] in ("v", "b"):
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                     out.append(child.toString())
         return sorted(out)
 
+    def read_before(self, name: str, version: str) -> DataFrame | None:
+        """Newest committed version older than ``version`` (for replays of a batch)."""
+        older = [v for v in self.versions(name) if v.rsplit("/", 1)[-1] < version]
+        return self.spark.read.parquet(older[-1]) if older else None
+
+    def write_version(self, name: str, df: DataFrame, version: str,
+                      partition_by: list[str] | None = None) -> DataFrame:
+        """Write (or rewrite) one named version; replaying a batch id is idempotent."""
+        path = f"{self.root}/{name}/{version}"
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
+
     def latest_path(self, name: str) -> str | None:
         v = self.versions(name)
         return v[-1] if v else None
