@@ -1,10 +1,10 @@
 """Checks on JSON text held in string columns.
 
-``try_parse_json`` validates without building a tree the caller keeps.  It
-accepts trailing text after a complete object or array, so the last
-non-blank character is checked as well.  Duplicate object keys are legal
-JSON (the later one wins); sessions must allow them, see
-``pacework.session.configure``.
+``try_parse_json`` validates; it accepts trailing text after a complete
+object or array, so the last non-blank character is checked as well.
+Duplicate object keys are legal JSON (the later one wins); sessions must
+allow them, see ``pacework.session.configure``.  Kind and emptiness are
+read from the trimmed text itself, so a large payload is parsed once.
 """
 
 from __future__ import annotations
@@ -22,40 +22,34 @@ def json_valid(col: Column | str) -> Column:
     c = _c(col)
     t = F.trim(c)
     first = F.substring(t, 1, 1)
-    last = F.substring(F.reverse(t), 1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(F.lit(True))
-    )
-    return F.coalesce(F.try_parse_json(c).isNotNull() & closes, F.lit(False))
+    last = F.substring(t, -1, 1)
+    closes = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
+    return F.coalesce(closes & F.try_parse_json(c).isNotNull(), F.lit(False))
 
 
-def json_kind(col: Column | str) -> Column:
-    """'object', 'array', 'null' or 'scalar' for valid JSON text, else NULL."""
+def json_kind_of_valid(col: Column | str) -> Column:
+    """'object', 'array', 'null' or 'scalar' for text already known to be valid JSON."""
+    t = F.trim(_c(col))
+    first = F.substring(t, 1, 1)
+    return F.when(first == "{", "object").when(first == "[", "array").when(t == "null", "null").otherwise("scalar")
+
+
+def json_empty_text(col: Column | str) -> Column:
+    """True for NULL text and for text spelling null, {} or [] (blanks allowed inside)."""
     c = _c(col)
-    first = F.substring(F.trim(c), 1, 1)
-    return F.when(~json_valid(c), F.lit(None).cast("string")).otherwise(
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(F.trim(c) == "null", "null")
-        .otherwise("scalar")
-    )
+    return c.isNull() | F.trim(c).rlike(r"^(null|\{\s*\}|\[\s*\])$")
 
 
 def json_empty(col: Column | str) -> Column:
-    """True for NULL text and for the JSON values null, {} and [] (valid text only)."""
-    c = _c(col)
-    kind = json_kind(c)
-    return (
-        c.isNull()
-        | (kind == "null")
-        | ((kind == "object") & (F.size(F.json_object_keys(c)) == 0))
-        | ((kind == "array") & (F.json_array_length(c) == 0))
-    )
+    return json_empty_text(col)
+
+
+def json_kind(col: Column | str) -> Column:
+    """Kind of valid JSON text, NULL when the text is not valid JSON."""
+    return F.when(json_valid(col), json_kind_of_valid(col))
 
 
 def json_usable(col: Column | str) -> Column:
     """Valid JSON text that is not null, {} or []."""
     c = _c(col)
-    return json_valid(c) & ~json_empty(c)
+    return ~json_empty_text(c) & json_valid(c)

@@ -9,11 +9,11 @@ and empty fetches erase nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacework.functions.jsontext import json_empty, json_kind, json_valid
+from pacework.functions.jsontext import json_empty_text, json_kind_of_valid, json_valid
 
 ENVELOPE = T.StructType([
     T.StructField("athlete_id", T.LongType()),
@@ -56,32 +56,37 @@ def _key_fits(source: Column, key: Column) -> Column:
     )
 
 
-def reject_reason(df: DataFrame) -> Column:
+def reject_reason(valid: Column) -> Column:
     """Why a fetch is unusable, NULL when it is usable (errors are not rejects)."""
     src, key, payload = F.col("source"), F.col("entity_key"), F.col("payload")
     return (
         F.when(F.col("error").isNotNull(), F.lit(None).cast("string"))
         .when(~F.coalesce(src.isin(*ALL_SOURCES), F.lit(False)), F.lit("unknown_source"))
-        .when(payload.isNotNull() & ~json_valid(payload), F.lit("invalid_json"))
+        .when(payload.isNotNull() & ~valid, F.lit("invalid_json"))
         .when(~F.coalesce(_key_fits(src, key), F.lit(False)), F.lit("bad_entity_key"))
     )
 
 
 def classify_fetches(df: DataFrame) -> DataFrame:
-    """Add ``status``, ``json_kind`` and ``reject_reason`` to envelope rows."""
-    reason = reject_reason(df)
-    kind = json_kind("payload")
+    """Add ``status``, ``json_kind`` and ``reject_reason`` to envelope rows.
+
+    The payload is parsed once (failed fetches are not parsed at all); kind
+    and emptiness come from its trimmed text.
+    """
+    df = df.withColumn("_valid", F.when(F.col("error").isNull(), json_valid("payload")))
+    valid = F.col("_valid")
+    out = df.withColumn("reject_reason", reject_reason(valid))
     status = (
         F.when(F.col("error").isNotNull(), F.lit("failed"))
-        .when(reason.isNotNull(), F.lit("rejected"))
-        .when(json_empty("payload"), F.lit("empty"))
+        .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
+        .when(json_empty_text("payload"), F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
-    out = df.withColumn("reject_reason", reason).withColumn("status", status)
+    out = out.withColumn("status", status)
+    kind = json_kind_of_valid("payload")
     return out.withColumn(
-        "json_kind",
-        F.when((F.col("status") == "ok") & kind.isin("object", "array"), kind),
-    )
+        "json_kind", F.when((F.col("status") == "ok") & kind.isin("object", "array"), kind)
+    ).drop("_valid")
 
 
 def usable_fetches(df: DataFrame, sources: tuple[str, ...] | None = None) -> DataFrame:
@@ -107,11 +112,14 @@ def successful_fetches(df: DataFrame, sources: tuple[str, ...]) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    A grouped ``max_by`` combines map-side, so only one candidate per key and
-    task crosses the shuffle, however many fetches a key has.  Payload text
-    joins the ordering only to make exact-tie choices deterministic.
+    ``row_number() = 1`` is planned as a group limit that already runs
+    before the shuffle, so each task forwards at most one row per key: a key
+    fetched millions of times costs one row per task, not a hot partition.
+    Payload text joins the ordering only to make exact-tie choices
+    deterministic.
     """
-    others = [c for c in df.columns if c not in keys]
-    order_cols = list(order) + [c for c in ("payload",) if c in others and c not in order]
-    picked = F.max_by(F.struct(*others), F.struct(*order_cols)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_row.*")
+    order_cols = [F.col(c).desc_nulls_last() for c in order]
+    if "payload" in df.columns and "payload" not in order:
+        order_cols.append(F.col("payload").desc_nulls_last())
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
