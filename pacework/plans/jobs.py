@@ -10,7 +10,7 @@ pure: they derive everything from the stored tables and write nothing.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -464,7 +464,7 @@ def export_daily(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=N
 
 
 def _bundles(c: JobContext, start, end, include_details: bool) -> DataFrame:
-    generated = datetime.utcnow().replace(microsecond=0).isoformat() + "Z"
+    generated = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None).isoformat() + "Z"
     return exports.export_bundles(_archive(c), c.table("athletes"), start, end, include_details, generated)
 
 
@@ -474,7 +474,7 @@ def raw_export(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=Non
     c = _ctx(spark, tables_dir)
     b = _bundles(c, start, end or c.as_of, include_details)
     out = c.store.write("raw_export_bundles", b)
-    out.select("bundle").write.mode("errorifexists").text(f"{c.store.root}/exports/raw-{datetime.utcnow():%Y%m%dT%H%M%S%f}")
+    out.select("bundle").write.mode("errorifexists").text(f"{c.store.root}/exports/raw-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     return out.select("athlete_id", "bundle")
 
 
