@@ -83,7 +83,9 @@ def _or(a: Column, b: Column) -> Column:
 
 def summary_columns(j: str = "j") -> list[Column]:
     """Typed activity columns from a parsed summary struct column ``j``."""
-    g = lambda f: F.col(f"{j}.{f}")
+    def g(f):
+        return F.col(f"{j}.{f}")
+
     factor = F.coalesce(F.when(g("unitOfPoolLength.factor") != 0, g("unitOfPoolLength.factor")), F.lit(100.0))
     pool = F.when(g("poolLength") != 0, g("poolLength")) / factor
     return [

@@ -151,7 +151,9 @@ def test_readiness_prefers_wake_snapshot(spark):
 
 
 def test_training_status_first_device_and_cycling_only_day(spark):
-    dev = lambda a: {"trainingStatus": 3, "acuteTrainingLoadDTO": {"dailyTrainingLoadAcute": a}}
+    def dev(a):
+        return {"trainingStatus": 3, "acuteTrainingLoadDTO": {"dailyTrainingLoadAcute": a}}
+
     st = '{"mostRecentTrainingStatus":{"latestTrainingStatusData":{"9":%s,"1":%s}}}' % (
         json.dumps(dev(900.0)), json.dumps(dev(100.0)))
     mm = json.dumps([{"cycling": {"vo2MaxValue": 50.0}}])
