@@ -20,7 +20,7 @@ from pacework.operators import activities as act
 from pacework.operators import current_state, daily, exports, load, profiling, reports, signals, targets, trends
 from pacework.operators.details import apply_outcomes, detail_batch
 from pacework.operators.imputation import training_load_imputation as _impute
-from pacework.operators.samples import SAMPLE_COLUMNS
+from pacework.operators.samples import SAMPLE_COLUMNS, replace_children
 from pacework.plans.context import DEFAULT_AS_OF, JobContext
 from pacework.sources.archive import raw_archive as _raw_archive
 from pacework.sources.envelope import ENVELOPE_KEY, classify_fetches
@@ -113,10 +113,9 @@ def sample_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lap_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    fresh = _details(c).laps
-    stored = c.store.read("activity_laps")
-    from pacework.operators.samples import replace_children
-    return c.store.write("activity_laps", replace_children(stored, fresh, fresh.select("activity_id")))
+    b = _details(c)
+    table = c.store.write("activity_laps", replace_children(c.store.read("activity_laps"), b.laps, b.split))
+    return table.join(b.split, "activity_id", "left_semi")
 
 
 def swim_interval_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,10 +130,9 @@ def swim_length_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def power_curve_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    fresh = _details(c).curves
-    stored = c.store.read("power_curve")
-    from pacework.operators.samples import replace_children
-    return c.store.write("power_curve", replace_children(stored, fresh, fresh.select("activity_id")))
+    b = _details(c)
+    table = c.store.write("power_curve", replace_children(c.store.read("power_curve"), b.curves, b.detailed))
+    return table.join(b.detailed, "activity_id", "left_semi")
 
 
 def detail_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
