@@ -49,3 +49,9 @@ def keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
         F.col(text_col).cast("string").alias("text"),
     )
+
+
+def without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is in the one-column table ``ids``."""
+    gone = written(ids.select(F.col(ids.columns[0]).alias("__gone")).distinct())
+    return docs.join(small_side(gone, 24), docs[id_col].eqNullSafe(F.col("__gone")), "left_anti")
