@@ -145,10 +145,17 @@ def repeated_runs(docs: DataFrame, symbols_of: Callable[[bytes], np.ndarray], le
 
 
 def open_texts(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The texts that have open runs, with those runs in ``open``."""
-    lists = written(runs.filter("NOT copy").groupBy("doc")
-                    .agg(F.sort_array(F.collect_list(F.struct("start", "n", "anchor", "crowded"))).alias("open")))
-    return docs.join(small_side(lists, 48, "open", 40), "doc")
+    """The texts that have open runs, with those runs packed in ``open`` and ``anchors``."""
+    packed = F.shiftleft("start", 20).bitwiseOR(F.shiftleft("n", 1)).bitwiseOR(F.col("crowded").cast("long"))
+    lists = written(runs.filter("NOT copy").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct(packed.alias("open"), "anchor"))).alias("runs"))
+                    .select("doc", F.col("runs.open").alias("open"), F.col("runs.anchor").alias("anchors")))
+    return docs.join(small_side(lists, 64, "open", 16), "doc")
+
+
+def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[tuple[int, int, int, bool]]]]:
+    """Document, text and open runs (start, windows, anchor, crowded) of each row of :func:`open_texts`."""
+    for doc, text, runs, anchors in zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), *(batch.column(n).to_pylist() for n in ("open", "anchors")), strict=True):
+        yield doc, text, [(run >> 20, run >> 1 & 0x7FFFF, anchor, bool(run & 1)) for run, anchor in zip(runs, anchors, strict=True)]
 
 
 def removed_spans(repeated: DataFrame, length: int) -> DataFrame:
@@ -169,4 +176,4 @@ def with_spans(docs: DataFrame, spans: DataFrame, id_col: str) -> DataFrame:
     return docs.join(side, key == side["__doc"], "left").drop("__doc")
 
 
-__all__ = ["gram_hashes", "keyed", "mix", "open_texts", "removed_spans", "repeated_runs", "window_runs", "with_spans"]
+__all__ = ["gram_hashes", "keyed", "mix", "open_texts", "removed_spans", "repeated_runs", "unpacked", "window_runs", "with_spans"]

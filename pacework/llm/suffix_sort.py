@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacework.llm.repeats import gram_hashes, open_texts, removed_spans, repeated_runs, with_spans
+from pacework.llm.repeats import gram_hashes, open_texts, removed_spans, repeated_runs, unpacked, with_spans
 from pacework.llm.tables import keyed, utf8
 
 #: Bytes of suffix text one sort holds at a time.
@@ -34,11 +34,10 @@ def _slices(length: int):
     def cut(batches):
         for batch in batches:
             rows: list[tuple] = []
-            for doc, text, runs in zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), batch.column("open").to_pylist(), strict=True):
-                for run in runs:
-                    start, n, key = run["start"], run["n"], run["anchor"]
+            for doc, text, runs in unpacked(batch):
+                for start, n, key, crowded in runs:
                     piece = text[start : start + n + length - 1]
-                    if not run["crowded"]:
+                    if not crowded:
                         rows.append((key, doc, start, piece))
                         continue
                     windows = gram_hashes(_byte_symbols(piece), length)[0].view("i8").tolist()

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacework.llm.repeats import gram_hashes, open_texts, removed_spans, repeated_runs, with_spans
+from pacework.llm.repeats import gram_hashes, open_texts, removed_spans, repeated_runs, unpacked, with_spans
 from pacework.llm.tables import keyed, utf8, written
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -34,12 +34,11 @@ def _edges(length: int):
     def spell(batches):
         for batch in batches:
             columns: list[list] = [[], [], [], []]
-            for doc, text, runs in zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), batch.column("open").to_pylist(), strict=True):
+            for doc, text, runs in unpacked(batch):
                 symbols = _word_symbols(text)
-                for run in runs:
-                    start, n = run["start"], run["n"]
+                for start, n, anchor, _ in runs:
                     edges = gram_hashes(symbols[start : start + n + length - 1], length)[0].view("i8")
-                    for column, values in zip(columns, (np.full(n, run["anchor"], "i8"), edges, np.full(n, doc, "i8"), np.arange(start, start + n)), strict=True):
+                    for column, values in zip(columns, (np.full(n, anchor, "i8"), edges, np.full(n, doc, "i8"), np.arange(start, start + n)), strict=True):
                         column.append(values)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["anchor", "edge", "doc", "start"])
