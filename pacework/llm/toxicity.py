@@ -21,7 +21,7 @@ from pacework.llm.decontamination import normalised_words
 from pacework.llm.tables import utf8, written
 
 #: Examples of either kind to learn from at most, picked by a hash of their ids.
-POSITIVES, UNLABELLED = 6_000, 12_000
+POSITIVES, UNLABELLED = 2_000, 6_000
 STEMS = (4, 5, 6)
 #: Words and stems the classifier looks at: in this share of the toxic texts at least, and more often than
 #: in the others by so many standard errors; so many at most.  Rarer words only tell copies of one text apart.
