@@ -1,10 +1,10 @@
 """Checks on JSON text held in string columns.
 
-``try_parse_json`` validates; it accepts trailing text after a complete
-object or array, so the last non-blank character is checked as well.
-Duplicate object keys are legal JSON (the later one wins); sessions must
-allow them, see ``pacework.session.configure``.  Kind and emptiness are
-read from the trimmed text itself, so a large payload is parsed once.
+A text is valid when it can stand as the only element of an array and as
+the only value of an object.  Either test alone lets some trailing text
+through.  Both stream over the text, so payloads of any size pass, and
+duplicate object keys are legal (the later one wins).  Kind and emptiness
+are read from the trimmed text itself.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: White space that JSON allows around values.
+BLANKS = " \t\r\n"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -20,16 +23,14 @@ def _c(col: Column | str) -> Column:
 def json_valid(col: Column | str) -> Column:
     """True when the text is one complete JSON value, NULL text gives False."""
     c = _c(col)
-    t = F.trim(c)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    closes = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
-    return F.coalesce(closes & F.try_parse_json(c).isNotNull(), F.lit(False))
+    element = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    value = F.json_object_keys(F.concat(F.lit('{"k":'), c, F.lit("}"))) == F.array(F.lit("k"))
+    return F.coalesce(element & value, F.lit(False))
 
 
 def json_kind_of_valid(col: Column | str) -> Column:
     """'object', 'array', 'null' or 'scalar' for text already known to be valid JSON."""
-    t = F.trim(_c(col))
+    t = F.btrim(_c(col), F.lit(BLANKS))
     first = F.substring(t, 1, 1)
     return F.when(first == "{", "object").when(first == "[", "array").when(t == "null", "null").otherwise("scalar")
 
@@ -37,7 +38,7 @@ def json_kind_of_valid(col: Column | str) -> Column:
 def json_empty_text(col: Column | str) -> Column:
     """True for NULL text and for text spelling null, {} or [] (blanks allowed inside)."""
     c = _c(col)
-    return c.isNull() | F.trim(c).rlike(r"^(null|\{\s*\}|\[\s*\])$")
+    return c.isNull() | F.btrim(c, F.lit(BLANKS)).rlike(r"^(null|\{\s*\}|\[\s*\])$")
 
 
 def json_empty(col: Column | str) -> Column:

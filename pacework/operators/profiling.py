@@ -20,17 +20,17 @@ def activity_census(activities: DataFrame, as_of, days: int = 365) -> DataFrame:
     return g.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def activity_census_global(activities: DataFrame, min_share: float = 0.005) -> DataFrame:
+def activity_census_global(activities: DataFrame) -> DataFrame:
     """Most frequent type keys over all athletes and time, with their share.
 
     Counting is one grouped aggregate that combines map-side, so a key
     holding a third of all rows costs one counter per task, not a hot
-    partition.  Keys below ``min_share`` of all activities are left out.
+    partition.
     """
     g = activities.groupBy("type_key").agg(F.count("*").alias("activities"))
     total = activities.agg(F.count("*").alias("n"))
     j = g.crossJoin(F.broadcast(total))
-    return j.filter(F.col("activities") >= F.col("n") * min_share).select(
+    return j.select(
         "type_key", "activities", (F.col("activities") / F.col("n")).alias("share"))
 
 

@@ -22,6 +22,7 @@ from pacework.operators.details import apply_outcomes, detail_batch
 from pacework.operators.imputation import training_load_imputation as _impute
 from pacework.operators.samples import SAMPLE_COLUMNS, replace_children
 from pacework.plans.context import DEFAULT_AS_OF, JobContext
+from pacework.sources.archive import ARCHIVE_KEY
 from pacework.sources.archive import raw_archive as _raw_archive
 from pacework.sources.envelope import ENVELOPE_KEY, classify_fetches
 
@@ -55,9 +56,22 @@ def _archive(c: JobContext) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest non-empty payload per athlete, source and entity; archive written."""
+    """Newest non-empty payload per athlete, source and entity; archive written.
+
+    Entries of the saved archive that no landed payload has, such as those of
+    a backfill, stay in it but are not returned.
+    """
     c = _ctx(spark, tables_dir)
-    return c.store.write("raw_archive", _archive(c), partition_by=["source"], sort_within=["athlete_id", "entity_key"])
+    archive, saved = _archive(c), c.store.read("raw_archive")
+    merged = archive if saved is None else archive.unionByName(saved.join(archive, ARCHIVE_KEY, "left_anti"))
+    table = c.store.write("raw_archive", merged, partition_by=["source"], sort_within=["athlete_id", "entity_key"])
+    return table if saved is None else table.join(archive.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_semi").select(*table.columns)
+
+
+def _save_activities(c: JobContext, change) -> DataFrame:
+    """Apply a change to the newest saved activities, which start as the stored ones."""
+    saved = c.store.read("activities")
+    return c.store.write("activities", change(c.table("activities") if saved is None else saved))
 
 
 # ------------------------------------------------------------- activities --
@@ -90,8 +104,8 @@ def activity_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     rejects = act.parse_summaries(c.table("payloads")).filter(F.col("reject_reason").isNotNull())
     c.store.write("activity_rejects", rejects.select("athlete_id", "entity_key", "fetched_at", "seq", "raw",
                                                      "reject_reason"))
-    acts, _ = _ingested_activities(c)
-    return c.store.write("activities", acts)
+    _, summaries = _ingested_activities(c)
+    return _save_activities(c, lambda saved: act.upsert_activities(saved, summaries, c.now))
 
 
 # ----------------------------------------------------------------- details --
@@ -140,8 +154,8 @@ def detail_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     b = _details(c)
     out = c.store.write("detail_outcomes", b.outcome)
-    acts, _ = _ingested_activities(c)
-    c.store.write("activities", apply_outcomes(acts, out))
+    _, summaries = _ingested_activities(c)
+    _save_activities(c, lambda saved: apply_outcomes(act.upsert_activities(saved, summaries, c.now), out))
     return out
 
 
@@ -303,9 +317,14 @@ def decoupling_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoupling of every stored run with samples, written back to activities."""
     c = _ctx(spark, tables_dir)
     d = c.store.write("decoupling", _decoupling(c))
-    a = c.table("activities")
-    a = a.drop("aerobic_decoupling_pct") if "aerobic_decoupling_pct" in a.columns else a
-    c.store.write("activities", a.join(d.select("activity_id", "aerobic_decoupling_pct"), "activity_id", "left"))
+    value = d.select("activity_id", F.col("aerobic_decoupling_pct").alias("_value"), F.lit(True).alias("_found"))
+
+    def update(saved: DataFrame) -> DataFrame:
+        old = F.col("aerobic_decoupling_pct") if "aerobic_decoupling_pct" in saved.columns else F.lit(None).cast("double")
+        return saved.join(value, "activity_id", "left").withColumn(
+            "aerobic_decoupling_pct", F.when(F.col("_found"), F.col("_value")).otherwise(old)).drop("_value", "_found")
+
+    _save_activities(c, update)
     return d
 
 
@@ -487,7 +506,7 @@ def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     seeded = c.store.write("raw_archive", exports.archive_backfill(_archive(c), c.table("activities"), c.now),
                            partition_by=["source"])
-    c.store.write("activities", c.table("activities").withColumn("details_synced", F.lit(False)))
+    _save_activities(c, lambda saved: saved.withColumn("details_synced", F.lit(False)))
     ids = c.table("athletes").select("athlete_id").unionByName(c.table("payloads").select("athlete_id")).distinct()
     c.store.write("wellness_cursor", ids.select("athlete_id", F.lit(None).cast("date").alias("cursor")))
     return seeded

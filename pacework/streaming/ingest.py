@@ -184,7 +184,8 @@ def streaming_ingest(spark: SparkSession, tables_dir: str, landing_dir: str | No
             [(batch_id, "stream", "ok", ",".join(f"{t}={n}" for t, n in counts))],
             "run_id long, trigger string, status string, stats string",
         ).withColumn("started_at", F.lit(c.now).cast("timestamp_ntz"))
-        j.c.store.write_version(j.table("runs"), run, v)
+        earlier = j.c.store.read_before(j.table("runs"), v)
+        j.c.store.write_version(j.table("runs"), run if earlier is None else earlier.unionByName(run), v)
 
     j.run(handle)
     names = ["raw_archive", "activities", "activity_samples", "activity_laps", "swim_intervals", "swim_lengths",
