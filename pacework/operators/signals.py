@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacework.functions.rounding import round_half_even
+from pacework.functions.sports import sport_of
 
 # Durations (seconds) of the best-mean-power curve.
 CURVE_DURATIONS: tuple[int, ...] = (5, 15, 30, 60, 120, 300, 600, 1200, 1800, 3600)
@@ -155,3 +156,33 @@ def thin_samples(samples: DataFrame, every: int = 1) -> DataFrame:
         return s
     w = Window.partitionBy("activity_id").orderBy("elapsed_s")
     return s.withColumn("_rn", F.row_number().over(w)).filter((F.col("_rn") - 1) % every == 0).drop("_rn")
+
+
+def hr_zone_times(samples: DataFrame, activities: DataFrame, zones: DataFrame, preferred: DataFrame,
+                  longest_gap_s: int = 60) -> DataFrame:
+    """Seconds in each heart-rate zone per activity with heart rates.
+
+    A sample lasts until the next one; gaps above ``longest_gap_s`` (pauses,
+    corrupt clocks) count nothing.  Runs and rides use the athlete's zones of
+    that sport, where set, and everything else the ``preferred`` ones.
+    """
+    floors = [f"z{i}_floor" for i in range(1, 6)]
+    own = zones.select("athlete_id", F.col("sport").alias("zone_sport"), F.struct(*floors).alias("own"))
+    other = preferred.select("athlete_id", F.struct(*floors).alias("other"))
+    sport = sport_of("type_key")
+    missing = F.coalesce(*[F.col(f"hr_z{i}_s") for i in range(1, 6)]).isNull()
+    a = activities.select(
+        "activity_id", "athlete_id", missing.alias("missing"),
+        F.when(sport == "run", "RUNNING").when(sport == "ride", "CYCLING").alias("zone_sport"))
+    a = a.join(own, ["athlete_id", "zone_sport"], "left").join(other, "athlete_id").select(
+        "activity_id", "athlete_id", "missing", F.coalesce("own", "other").alias("z"))
+    # Times are whole milliseconds, so sums are exact.
+    at = F.round(F.col("elapsed_s") * 1000).cast("long")
+    timed = samples.select("activity_id", "hr", at.alias("at"))
+    lasts = F.lead("at").over(Window.partitionBy("activity_id").orderBy("at")) - F.col("at")
+    timed = timed.withColumn("lasts", F.when(lasts <= longest_gap_s * 1000, lasts).otherwise(0)).filter("hr IS NOT NULL")
+    per_rate = timed.groupBy("activity_id", "hr").agg(F.sum("lasts").alias("lasts"))
+    zone = F.coalesce(*[F.when(F.col("hr") >= F.col(f"z.z{i}_floor"), i) for i in range(5, 0, -1)])
+    return per_rate.join(a, "activity_id").withColumn("zone", zone).groupBy("activity_id", "athlete_id", "missing").agg(
+        *[(F.sum(F.when(F.col("zone") == i, F.col("lasts")).otherwise(0)) / 1000).alias(f"z{i}_s") for i in range(1, 6)]
+    ).select("activity_id", "athlete_id", *[f"z{i}_s" for i in range(1, 6)], "missing")

@@ -4,8 +4,9 @@ Every job takes ``(spark, tables_dir, **parameters)``: it reads the stored
 tables of ``tables_dir`` (``payloads``, ``activities``, ``activity_samples``,
 ``athletes``, ``target_settings``, ``target_edits``, ``sync_runs``), applies
 operators, writes the tables an ingest step owns to the warehouse below
-``spark.checkpoint.dir`` and returns its result as a DataFrame.  Reports are
-pure: they derive everything from the stored tables and write nothing.
+``spark.checkpoint.dir`` and returns its result as a DataFrame.  Reports
+derive everything from the stored tables and write nothing; exports write one
+working copy of the archive, as they read it several times.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from pacework.functions.sports import sport_of
 from pacework.operators import activities as act
 from pacework.operators import current_state, daily, exports, load, profiling, reports, signals, targets, trends
-from pacework.operators.details import apply_outcomes, detail_batch
+from pacework.operators.details import DETAIL_SOURCES, DetailBatch, apply_outcomes, detail_batch, newest_detail_fetch
 from pacework.operators.imputation import training_load_imputation as _impute
 from pacework.operators.samples import SAMPLE_COLUMNS, replace_children
 from pacework.plans.context import DEFAULT_AS_OF, JobContext
 from pacework.sources.archive import ARCHIVE_KEY
+from pacework.sources.archive import payload_versions as _payload_versions
 from pacework.sources.archive import raw_archive as _raw_archive
 from pacework.sources.envelope import ENVELOPE_KEY, classify_fetches
 
@@ -55,17 +57,35 @@ def _archive(c: JobContext) -> DataFrame:
     return c._cache["archive"]
 
 
+def _written_archive(c: JobContext) -> DataFrame:
+    """The archive of the landed payloads, written once for jobs that read it several times."""
+    if "written archive" not in c._cache:
+        c._cache["written archive"] = c.store.write("landed_archive", _archive(c), partition_by=["source"])
+    return c._cache["written archive"]
+
+
+def _save_archive(c: JobContext) -> DataFrame:
+    """Merge the landed archive into the saved one; return the landed entries."""
+    archive = _written_archive(c)
+    saved, ids = c.store.read("raw_archive"), archive.select(*ARCHIVE_KEY)
+    merged = archive if saved is None else archive.unionByName(saved.select(*archive.columns).join(ids, ARCHIVE_KEY, "left_anti"))
+    c.store.write("raw_archive", merged, partition_by=["source"], sort_within=["athlete_id", "entity_key"])
+    return archive
+
+
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest non-empty payload per athlete, source and entity; archive written.
 
     Entries of the saved archive that no landed payload has, such as those of
     a backfill, stay in it but are not returned.
     """
+    return _save_archive(_ctx(spark, tables_dir))
+
+
+def payload_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct version of every landed entity with the time it was valid; history written."""
     c = _ctx(spark, tables_dir)
-    archive, saved = _archive(c), c.store.read("raw_archive")
-    merged = archive if saved is None else archive.unionByName(saved.join(archive, ARCHIVE_KEY, "left_anti"))
-    table = c.store.write("raw_archive", merged, partition_by=["source"], sort_within=["athlete_id", "entity_key"])
-    return table if saved is None else table.join(archive.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_semi").select(*table.columns)
+    return c.store.write("payload_versions", _payload_versions(c.table("payloads")))
 
 
 def _save_activities(c: JobContext, change) -> DataFrame:
@@ -110,14 +130,20 @@ def activity_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 # ----------------------------------------------------------------- details --
 
-def _details(c: JobContext):
+def _details(c: JobContext) -> DetailBatch:
+    """What the landed details hold; decoded samples are not kept, so read them once."""
     if "details" not in c._cache:
         acts, _ = _ingested_activities(c)
-        c._cache["details"] = detail_batch(c.table("payloads"), acts, c.table("activity_samples"),
-                                           materialize=lambda df: df.checkpoint())
+        c._cache["details"] = detail_batch(c.table("payloads"), acts, c.table("activity_samples"))
     return c._cache["details"]
 
 
+def _replaced(c: JobContext, name: str, fresh: DataFrame, activities: DataFrame) -> DataFrame:
+    """Save the child rows of re-ingested activities beside those of all others; return the former."""
+    table = c.store.write(name, replace_children(c.store.read(name), fresh, activities))
+    return table.join(activities, "activity_id", "left_semi").select(*fresh.columns)
+
+
 def sample_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode newest detail payloads; replace the samples of re-ingested activities."""
     c = _ctx(spark, tables_dir)
@@ -128,35 +154,60 @@ def sample_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lap_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     b = _details(c)
-    table = c.store.write("activity_laps", replace_children(c.store.read("activity_laps"), b.laps, b.split))
-    return table.join(b.split, "activity_id", "left_semi")
+    return _replaced(c, "activity_laps", b.laps, b.split)
 
 
 def swim_interval_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return c.store.write("swim_intervals", _details(c).intervals)
+    b = _details(c)
+    return _replaced(c, "swim_intervals", b.intervals, b.swum)
 
 
 def swim_length_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return c.store.write("swim_lengths", _details(c).lengths)
+    b = _details(c)
+    return _replaced(c, "swim_lengths", b.lengths, b.swum)
 
 
 def power_curve_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     b = _details(c)
-    table = c.store.write("power_curve", replace_children(c.store.read("power_curve"), b.curves, b.detailed))
-    return table.join(b.detailed, "activity_id", "left_semi")
+    return _replaced(c, "power_curve", b.curves, b.detailed)
+
+
+def _open_payloads(c: JobContext, saved: DataFrame, activities: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(payloads of details not settled yet, saved outcomes of settled ones).
+
+    An activity is settled when its saved outcome is final, nothing newer has
+    landed since and it is still marked as done.
+    """
+    newest = newest_detail_fetch(c.table("payloads"))
+    settled = saved.filter("outcome <> 'pending'").join(newest, ["activity_id", "fetch"], "left_semi")
+    if activities is not None:
+        settled = settled.join(activities.filter("NOT details_synced").select("activity_id"), "activity_id", "left_anti")
+    ids = settled.select(F.col("activity_id").alias("_settled"))
+    detail = F.col("source").isin(*DETAIL_SOURCES)
+    payloads = c.table("payloads").filter(detail).join(
+        ids, F.col("entity_key").try_cast("long") == F.col("_settled"), "left_anti")
+    return payloads, settled
 
 
 def detail_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every detail ingest; activities' flags, errors and decoupling updated."""
+    """Outcome of every detail ingest; activities' flags, errors and decoupling updated.
+
+    Only activities without a final outcome, or with a newer fetch than it
+    saw, are decoded; the others keep the saved outcome.
+    """
     c = _ctx(spark, tables_dir)
-    b = _details(c)
-    out = c.store.write("detail_outcomes", b.outcome)
-    _, summaries = _ingested_activities(c)
+    acts, summaries = _ingested_activities(c)
+    payloads, saved, settled = c.table("payloads"), c.store.read("detail_outcomes"), None
+    if saved is not None:
+        payloads, settled = _open_payloads(c, saved, c.store.read("activities"))
+    b = detail_batch(payloads, acts, None, materialize=lambda df: c.store.write("decoded_samples", df))
+    fresh = b.outcome.join(newest_detail_fetch(payloads), "activity_id")
+    out = c.store.write("detail_outcomes", fresh if settled is None else settled.select(*fresh.columns).unionByName(fresh))
     _save_activities(c, lambda saved: apply_outcomes(act.upsert_activities(saved, summaries, c.now), out))
-    return out
+    return out.drop("fetch")
 
 
 def channel_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,9 +250,20 @@ def training_status_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.store.write("training_status", merged)
 
 
+def _upserted(c: JobContext, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """Save fresh rows in place of saved ones with the same keys; return the fresh ones."""
+    saved = c.store.read(name)
+    if saved is None:
+        return c.store.write(name, fresh)
+    ids = fresh.select(*keys)
+    table = c.store.write(name, saved.select(*fresh.columns).join(ids, keys, "left_anti").unionByName(fresh))
+    return table.join(ids, keys, "left_semi").select(*fresh.columns)
+
+
 def readiness_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One readiness snapshot per athlete and day; readiness table upserted."""
     c = _ctx(spark, tables_dir)
-    return c.store.write("training_readiness", _readiness(c))
+    return _upserted(c, "training_readiness", _readiness(c), ["athlete_id", "date"])
 
 
 def _biometrics(c: JobContext) -> DataFrame:
@@ -211,13 +273,12 @@ def _biometrics(c: JobContext) -> DataFrame:
 
 
 def biometrics_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated biometric values; biometrics table upserted."""
     c = _ctx(spark, tables_dir)
-    return c.store.write("biometrics", _biometrics(c))
+    return _upserted(c, "biometrics", _biometrics(c), ["athlete_id", "metric", "calendar_date"])
 
 
-def hr_zone_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone settings per athlete and sport; each athlete's zone set replaced whole."""
-    c = _ctx(spark, tables_dir)
+def _save_hr_zones(c: JobContext) -> DataFrame:
     fresh = current_state.hr_zone_rows(c.table("payloads"), c.now)
     stored = c.store.read("hr_zone_config")
     if stored is not None:
@@ -225,16 +286,43 @@ def hr_zone_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.store.write("hr_zone_config", fresh)
 
 
-def preferred_hr_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _ctx(spark, tables_dir)
-    z = current_state.hr_zone_rows(c.table("payloads"), c.now)
+def hr_zone_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone settings per athlete and sport; each athlete's zone set replaced whole."""
+    return _save_hr_zones(_ctx(spark, tables_dir))
+
+
+def _preferred_zones(zones: DataFrame) -> DataFrame:
+    """Each athlete's running zones, else default ones, else any."""
     prio = F.when(F.col("sport") == "RUNNING", 0).when(F.col("sport") == "DEFAULT", 1).otherwise(2)
     w = Window.partitionBy("athlete_id").orderBy(prio, "sport")
-    top = z.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+    return zones.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+def preferred_hr_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _ctx(spark, tables_dir)
+    top = _preferred_zones(current_state.hr_zone_rows(c.table("payloads"), c.now))
     return top.select("athlete_id", "sport", "z1_floor", "z2_floor", "z3_floor", "z4_floor", "z5_floor",
                       (F.col("z3_floor") - 1).alias("z2_ceiling"), "max_hr")
 
 
+def hr_zone_time_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone seconds from stored samples, saved on activities that recorded none."""
+    c = _ctx(spark, tables_dir)
+    zones = current_state.hr_zone_rows(c.table("payloads"), c.now)
+    times = c.store.write("hr_zone_times", signals.hr_zone_times(
+        c.table("activity_samples"), c.table("activities"), zones, _preferred_zones(zones)))
+    names = [f"z{i}_s" for i in range(1, 6)]
+    found = times.select("activity_id", *names)
+
+    def update(saved: DataFrame) -> DataFrame:
+        lacks = F.coalesce(*[F.col(f"hr_{n}") for n in names]).isNull()
+        return saved.join(found, "activity_id", "left").withColumns(
+            {f"hr_{n}": F.when(lacks, F.col(n)).otherwise(F.col(f"hr_{n}")) for n in names}).select(*saved.columns)
+
+    _save_activities(c, update)
+    return times
+
+
 # ------------------------------------------------------------------ reports --
 
 def _targets(c: JobContext) -> DataFrame:
@@ -273,6 +361,11 @@ def weekly_summary(spark: SparkSession, tables_dir: str, as_of=None, weeks: int
     return load.weekly_summary(c.table("activities"), c.as_of, weeks)
 
 
+def cohort_standing(spark: SparkSession, tables_dir: str, as_of=None, weeks: int = 16) -> DataFrame:
+    c = _ctx(spark, tables_dir, as_of)
+    return load.cohort_standing(c.table("activities"), c.as_of, weeks)
+
+
 def weekly_intensity(spark: SparkSession, tables_dir: str, as_of=None, weeks: int = 16) -> DataFrame:
     c = _ctx(spark, tables_dir, as_of)
     return load.weekly_intensity(c.table("activities"), _targets(c), c.as_of, weeks)
@@ -337,8 +430,10 @@ def recent_activities(spark: SparkSession, tables_dir: str, limit: int = 100, sp
     return trends.recent_activities(_ctx(spark, tables_dir).table("activities"), limit, sport)
 
 
-def _running_trends(c: JobContext, limit: int) -> DataFrame:
+def _running_trends(c: JobContext, limit: int, decoupled: bool = True) -> DataFrame:
     a = c.table("activities")
+    if not decoupled:
+        return trends.running_trends(a, None, limit)
     runs = trends.newest_of_sport(a, "run", limit).select("activity_id")
     dec = signals.aerobic_decoupling(c.table("activity_samples").join(runs, "activity_id", "left_semi"))
     return trends.running_trends(a, dec, limit)
@@ -354,7 +449,7 @@ def running_status_report(spark: SparkSession, tables_dir: str, limit: int = 200
 
 
 def report_labels(spark: SparkSession, tables_dir: str, limit: int = 200) -> DataFrame:
-    return reports.report_labels(_running_trends(_ctx(spark, tables_dir), limit))
+    return reports.report_labels(_running_trends(_ctx(spark, tables_dir), limit, decoupled=False))
 
 
 def cycling_trends(spark: SparkSession, tables_dir: str, limit: int = 200) -> DataFrame:
@@ -426,7 +521,7 @@ def latest_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     a = c.table("activities")
     ids = c.table("athletes").select("athlete_id").unionByName(a.select("athlete_id")).distinct()
     return reports.latest_snapshot(
-        ids, _load_daily(c, 120), load.weekly_summary(a, c.as_of, 16), _running_trends(c, 200),
+        ids, _load_daily(c, 120), load.weekly_summary(a, c.as_of, 16), _running_trends(c, 200, decoupled=False),
         trends.cycling_trends(a, 200), trends.swimming_trends(a, 200), _wellness_daily(c, 90))
 
 
@@ -472,7 +567,7 @@ def export_config(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_activities(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None,
                       include_details: bool = False) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return exports.export_activities(_archive(c), start, end or c.as_of, include_details)
+    return exports.export_activities(_written_archive(c), start, end or c.as_of, include_details)
 
 
 def export_daily(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None) -> DataFrame:
@@ -482,7 +577,7 @@ def export_daily(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=N
 
 def _bundles(c: JobContext, start, end, include_details: bool) -> DataFrame:
     generated = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None).isoformat() + "Z"
-    return exports.export_bundles(_archive(c), c.table("athletes"), start, end, include_details, generated)
+    return exports.export_bundles(_written_archive(c), c.table("athletes"), start, end, include_details, generated)
 
 
 def raw_export(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None,
@@ -501,10 +596,16 @@ def export_stats(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=N
     return exports.export_stats(_bundles(c, start, end or c.as_of, include_details))
 
 
+def export_bundle_shape(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None,
+                        include_details: bool = True) -> DataFrame:
+    c = _ctx(spark, tables_dir)
+    return exports.export_bundle_shape(_written_archive(c), start, end or c.as_of, include_details)
+
+
 def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed the archive from stored summaries, then mark details and wellness for re-ingest."""
     c = _ctx(spark, tables_dir)
-    seeded = c.store.write("raw_archive", exports.archive_backfill(_archive(c), c.table("activities"), c.now),
+    seeded = c.store.write("raw_archive", exports.archive_backfill(_written_archive(c), c.table("activities"), c.now),
                            partition_by=["source"])
     _save_activities(c, lambda saved: saved.withColumn("details_synced", F.lit(False)))
     ids = c.table("athletes").select("athlete_id").unionByName(c.table("payloads").select("athlete_id")).distinct()

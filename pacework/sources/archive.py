@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacework.sources.envelope import latest_per_key, usable_fetches
@@ -33,3 +33,24 @@ def merge_into_archive(archive: DataFrame, fetches: DataFrame) -> DataFrame:
     new = usable_fetches(fetches).select(*ARCHIVE_COLUMNS, "seq")
     both = old.unionByName(new)
     return latest_per_key(both, ARCHIVE_KEY).select(*ARCHIVE_COLUMNS)
+
+
+def payload_versions(payloads: DataFrame) -> DataFrame:
+    """One row per distinct version of an entity's payload, in the order fetched.
+
+    A fetch starts a version when its payload differs as JSON from the one
+    before: key order, blanks and spellings like 2.0 for 2 are no difference.
+    Payloads too large to parse as a value are compared as text.
+    """
+    ok = usable_fetches(payloads).select(*ARCHIVE_COLUMNS, "seq").distinct()
+    # Parsed values keep a trailing .0 of numbers with an exponent; strings pass through unchanged.
+    same = F.regexp_replace(F.to_json(F.try_parse_json("payload")), r'("(?:[^"\\]++|\\.)*+")|(?<=[0-9])\.0(?![0-9])', "$1")
+    ok = ok.withColumn("digest", F.sha2(F.coalesce(same, F.col("payload")), 256))
+    order = Window.partitionBy(*ARCHIVE_KEY).orderBy("fetched_at", "seq", "payload")
+    new = F.coalesce((F.col("digest") != F.lag("digest").over(order)).cast("int"), F.lit(1))
+    fetches = ok.withColumn("new", new).withColumn("version", F.sum("new").over(order).cast("int"))
+    counts = fetches.groupBy(*ARCHIVE_KEY, "version").agg(F.count("*").alias("fetches"))
+    firsts = fetches.filter("new = 1").withColumn(
+        "valid_to", F.lead("fetched_at").over(Window.partitionBy(*ARCHIVE_KEY).orderBy("version")))
+    return firsts.join(counts, [*ARCHIVE_KEY, "version"]).select(
+        *ARCHIVE_KEY, "version", F.col("fetched_at").alias("valid_from"), "valid_to", "fetches", "payload")

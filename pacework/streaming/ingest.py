@@ -123,8 +123,12 @@ def streaming_detail_ingest(spark: SparkSession, tables_dir: str, landing_dir: s
         current = j.c.store.read_before(table_name, v)
         if current is None:
             current = j.c.table("activity_samples")
+        else:  # touched activities start again from their stored samples, as an unusable newest fetch leaves those
+            ids = touched.select(F.col("entity_key").try_cast("long").alias("activity_id")).distinct()
+            stored = j.c.table("activity_samples").join(ids, "activity_id", "left_semi")
+            current = replace_children(current.select(*SAMPLE_COLUMNS), stored.select(*SAMPLE_COLUMNS), ids)
         b = detail_batch(state.join(touched, ["athlete_id", "entity_key"], "left_semi"), activities,
-                         current.select(*SAMPLE_COLUMNS), materialize=lambda df: df.checkpoint())
+                         current.select(*SAMPLE_COLUMNS))
         j.c.store.write_version(table_name, b.samples.select(*SAMPLE_COLUMNS), v)
 
     j.run(handle)

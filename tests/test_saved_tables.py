@@ -1,14 +1,20 @@
 """Saved tables outlive later jobs, and rows survive odd input."""
 
 import datetime as dt
+import json
 
 import pytest
 
 from pacework.functions.jsontext import json_valid
 from pacework.operators.current_state import biometric_rows
+from pacework.operators.exports import export_bundle_shape, export_bundles
+from pacework.operators.load import cohort_standing
+from pacework.operators.signals import hr_zone_times
+from pacework.operators.splits import swim_failures
 from pacework.plans import jobs
 from pacework.plans.context import JobContext
 from pacework.plans.sync import wellness_cursor_frame
+from pacework.sources.archive import payload_versions, raw_archive
 from pacework.sources.envelope import ENVELOPE
 
 
@@ -61,3 +67,64 @@ def test_cursor_of_an_athlete_whose_failures_lie_outside_the_range(spark):
     athletes = spark.createDataFrame([(1,), (3,)], "athlete_id long")
     got = {r.athlete_id: (r.first_failed, r.new_cursor) for r in wellness_cursor_frame(_payloads(spark, rows), athletes, dt.date(2024, 1, 15), 5).collect()}
     assert got == {1: (None, dt.date(2024, 1, 14)), 2: (dt.date(2024, 1, 13), dt.date(2024, 1, 12)), 3: (None, dt.date(2024, 1, 14))}
+
+
+def test_settled_details_are_not_decoded_again(spark, own_folder):
+    first = sorted(jobs.detail_outcome(spark, own_folder).collect(), key=lambda r: r.activity_id)
+    again = sorted(jobs.detail_outcome(spark, own_folder).collect(), key=lambda r: r.activity_id)
+    assert first == again
+    decoded = {r.activity_id for r in JobContext(spark, own_folder).store.read("decoded_samples").select("activity_id").distinct().collect()}
+    assert decoded <= {r.activity_id for r in first if r.outcome == "pending"}
+
+
+def test_laps_do_not_decode_samples(spark, own_folder):
+    plan = jobs._details(JobContext(spark, own_folder)).laps._jdf.queryExecution().optimizedPlan().toString()
+    assert "lapDTOs" in plan and "activityDetailMetrics" not in plan
+
+
+def test_bundles_embed_payload_texts(spark):
+    # Made-up payloads: one spread over lines, one key repeated.
+    rows = [(1, "activity_summary", "007", 1, '{"a": 1,\n "b": [2]}\n', None), (1, "activity_splits", "007", 1, '{"s": 1}', None),
+            (1, "hr_zones", "latest", 1, '[{"sport": "X", "sport": "Y"}]', None), (1, "sleep", "2024-01-02", 1, '{"h": 8}', None)]
+    payloads = _payloads(spark, rows).selectExpr("athlete_id", "source", "entity_key", "if(entity_key = 'latest', null, date'2024-01-02') ref_date",
+                                                 "fetched_at", "seq", "payload", "error")
+    archive, athletes = raw_archive(payloads), spark.createDataFrame([(1,), (2,)], "athlete_id long")
+    found = {r.athlete_id: r for r in export_bundles(archive, athletes, "2024-01-01", "2024-01-31", False, "now").collect()}
+    one, two = json.loads(found[1].bundle), json.loads(found[2].bundle)
+    assert "\n" not in found[1].bundle
+    assert one["activities"] == [{"activity_id": 7, "date": "2024-01-02", "summary": {"a": 1, "b": [2]}}]
+    assert one["daily"] == {"2024-01-02": {"sleep": {"h": 8}}} and one["coverage"] == {"activities": 1, "days": 1}
+    assert one["athlete_config"]["hr_zones"] == [{"sport": "Y"}] and one["athlete_config"]["user_profile"] is None
+    assert two["activities"] == [] and two["daily"] == {} and two["coverage"] == {"activities": 0, "days": 0} and found[2].config_present == 0
+    shape = export_bundle_shape(archive, "2024-01-01", "2024-01-31").collect()
+    assert [tuple(r) for r in shape] == [(1, 1, "7", "2024-01-02", ["activity_id", "date", "splits", "summary"])]
+
+
+def test_versions_of_a_payload(spark):
+    texts = ['{"a": 2, "b": "1.0"}', '{"b":"1.0","a":2.0e0}', '{"a": 2, "b": "1"}', "{}", '{"a": 2, "b": "1.0"}']
+    got = payload_versions(_payloads(spark, [(1, "hrv", "2024-01-02", d, t, None) for d, t in enumerate(texts, 1)])).orderBy("version").collect()
+    assert [(r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.fetches, r.payload) for r in got] == [
+        (1, 1, 3, 2, texts[0]), (2, 3, 5, 1, texts[2]), (3, 5, None, 1, texts[4])]
+
+
+def test_zone_times(spark):
+    samples = spark.createDataFrame([(1, 0.0, 125.0), (1, 2.0, 150.0), (1, 5.0, 150.0), (1, 500.0, None), (2, 0.0, None)], "activity_id long, elapsed_s double, hr double")
+    acts = spark.createDataFrame([(1, 7, "running", *[None] * 5), (2, 7, "running", *[None] * 5)], "activity_id long, athlete_id long, type_key string, "
+                                 + ", ".join(f"hr_z{i}_s double" for i in range(1, 6)))
+    zones = spark.createDataFrame([(7, "DEFAULT", 100, 120, 140, 160, 180)], "athlete_id long, sport string, " + ", ".join(f"z{i}_floor int" for i in range(1, 6)))
+    assert [tuple(r) for r in hr_zone_times(samples, acts, zones, zones).collect()] == [(1, 7, 0.0, 2.0, 3.0, 0.0, 0.0, True)]
+
+
+def test_standing_among_athletes(spark):
+    rows = [(a, "running", dt.datetime(2024, 12, 1), 60.0 * a, load) for a, load in enumerate([None, 0.0, 50.0, 90.0], 1)] + [(1, "cycling", dt.datetime(2024, 12, 1), 5.0, 5.0)]
+    acts = spark.createDataFrame(rows, "athlete_id long, type_key string, start_time_local timestamp_ntz, duration_s double, training_load double")
+    got = {(r.athlete_id, r.sport): (r.athletes, r.duration_pct, r.load_pct) for r in cohort_standing(acts, dt.date(2024, 12, 30)).collect()}
+    assert got.pop((1, "ride")) == (1, None, None)
+    assert [got[a, "run"][2] for a in range(1, 5)] == pytest.approx([100 / 6, 100 / 6, 200 / 3, 100])
+    assert [got[a, "run"][1] for a in range(1, 5)] == pytest.approx([0, 100 / 3, 200 / 3, 100])
+
+
+def test_swims_that_cannot_be_keyed(spark):
+    lap = '{"lapDTOs": [{"lapIndex": %s, "numberOfActiveLengths": %d, "distance": 25, "lengthDTOs": [{"lengthIndex": %s}]}]}'
+    rows = [(i, 1, lap % x) for i, x in enumerate([(1, 1, 1), ("null", 1, 1), (1, 1, "null"), (1, 0, "null")])]
+    assert {r.activity_id for r in swim_failures(spark.createDataFrame(rows, "activity_id long, athlete_id long, payload string")).collect()} == {1, 2}
