@@ -147,16 +147,17 @@ def summary_columns(j: str = "j") -> list[Column]:
 SUPPLIED_COLUMNS = [c for c in ACTIVITY_COLUMNS if c not in INGEST_OWNED + ["raw", "athlete_id"]] + ["raw"]
 
 
-def parse_summaries(payloads: DataFrame) -> DataFrame:
-    """Newest ok summary per activity, parsed; bad rows flagged in ``reject_reason``.
+def parse_summaries(payloads: DataFrame, every: bool = False) -> DataFrame:
+    """Newest ok summary per activity, or every one, parsed; bad rows flagged in ``reject_reason``.
 
     A summary without ``activityId`` or with an unparseable local start
     cannot be stored: it is kept with a reason so the caller can quarantine it
     instead of failing the whole run.
     """
     ok = usable_fetches(payloads, ("activity_summary",))
-    latest = latest_per_key(ok.select("athlete_id", "entity_key", "ref_date", "fetched_at", "seq", "payload"),
-                            ["athlete_id", "entity_key"])
+    latest = ok.select("athlete_id", "entity_key", "ref_date", "fetched_at", "seq", "payload")
+    if not every:
+        latest = latest_per_key(latest, ["athlete_id", "entity_key"])
     parsed = latest.withColumn("j", F.from_json("payload", SUMMARY_SCHEMA))
     rows = parsed.select(
         "athlete_id", "entity_key", "fetched_at", "seq",
@@ -170,8 +171,14 @@ def parse_summaries(payloads: DataFrame) -> DataFrame:
     return rows.withColumn("reject_reason", reason)
 
 
-def upsert_activities(stored: DataFrame | None, summaries: DataFrame, ingested_at) -> DataFrame:
-    """Apply parsed summaries to the stored table, keyed by ``activity_id``.
+def usable_summaries(payloads: DataFrame, keys: tuple[str, ...] = ("athlete_id", "activity_id")) -> DataFrame:
+    """Newest summary per activity among those that can be stored; a bad one never hides an older good one."""
+    good = parse_summaries(payloads, every=True).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return latest_per_key(good, list(keys))
+
+
+def upsert_activities(stored: DataFrame | None, summaries: DataFrame, ingested_at, per_athlete: bool = False) -> DataFrame:
+    """Apply parsed summaries to the stored table, keyed by ``activity_id``, or by athlete and activity.
 
     Supplied columns overwrite (NULL included); ingest-owned columns keep
     stored values, and new activities start undetailed.
@@ -190,7 +197,10 @@ def upsert_activities(stored: DataFrame | None, summaries: DataFrame, ingested_a
         stored = stored.withColumn("aerobic_decoupling_pct", F.lit(None).cast("double"))
     old = stored.alias("o")
     n = new.alias("n")
-    j = old.join(n, F.col("o.activity_id") == F.col("n.activity_id"), "full")
+    same = F.col("o.activity_id") == F.col("n.activity_id")
+    if per_athlete:
+        same = same & (F.col("o.athlete_id") == F.col("n.athlete_id"))
+    j = old.join(n, same, "full")
     has_new = F.col("n._new").isNotNull()
     cols = []
     for c in ["athlete_id"] + SUPPLIED_COLUMNS:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pacework.functions.sports import sport_of
 from pacework.operators import activities as act
-from pacework.operators import current_state, daily, exports, load, profiling, reports, signals, targets, trends
+from pacework.operators import current_state, daily, exports, load, profiling, races, recordings, reports, signals, targets, trends
 from pacework.operators.details import DETAIL_SOURCES, DetailBatch, apply_outcomes, detail_batch, newest_detail_fetch
 from pacework.operators.imputation import training_load_imputation as _impute
 from pacework.operators.samples import SAMPLE_COLUMNS, replace_children
@@ -210,6 +210,46 @@ def detail_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.drop("fetch")
 
 
+def pending_detail_ingest(spark: SparkSession, tables_dir: str, resume: bool = False) -> DataFrame:
+    """Ingest the landed details of runs, rides and swims that still lack them.
+
+    An activity's samples, laps, swim rows and power curve are replaced all
+    together or, unless the outcome is 'ok', not at all.  Final outcomes are
+    saved on the activity, so a later run with ``resume``, which goes by the
+    saved activities instead of those of ``tables_dir``, leaves it alone.
+    """
+    c = _ctx(spark, tables_dir)
+    stored = c.store.read("activities") if resume else None
+    stored = c.table("activities") if stored is None else stored
+    new = act.usable_summaries(c.table("payloads"), ("activity_id",)).join(stored.select("activity_id"), "activity_id", "left_anti")
+    lacking = c.store.write("pending_activities", act.upsert_activities(stored, new, c.now).filter(
+        ~F.col("details_synced") & sport_of("type_key").isin("run", "ride", "swim")))
+    ids = lacking.select(F.col("activity_id").alias("_lacking"))
+    payloads = c.store.write("pending_payloads", c.table("payloads").filter(F.col("source").isin(*DETAIL_SOURCES)).join(
+        ids, F.col("entity_key").try_cast("long") == F.col("_lacking"), "left_semi"))
+    b = detail_batch(payloads, lacking, None, materialize=lambda df: c.store.write("decoded_samples", df))
+    outcome = c.store.write("pending_outcomes", b.outcome)
+    ok = outcome.filter("outcome = 'ok'").select("activity_id")
+
+    samples = c.store.read("activity_samples")
+    samples = c.table("activity_samples") if samples is None else samples
+    children = {  # name of the count: table, fresh rows, activities whose rows they replace
+        "samples": ("activity_samples", samples, b.fresh_samples.select(*SAMPLE_COLUMNS), b.detailed.join(ok, "activity_id", "left_semi")),
+        "laps": ("activity_laps", c.store.read("activity_laps"), b.laps, ok),
+        "intervals": ("swim_intervals", c.store.read("swim_intervals"), b.intervals, ok),
+        "lengths": ("swim_lengths", c.store.read("swim_lengths"), b.lengths, ok),
+        "curve_points": ("power_curve", c.store.read("power_curve"), b.curves, ok),
+    }
+    result = outcome.select("activity_id", "outcome").join(lacking.select("activity_id", "athlete_id"), "activity_id")
+    for count, (name, saved, fresh, replaced) in children.items():
+        table = c.store.write(name, replace_children(saved, fresh.join(ok, "activity_id", "left_semi"), replaced))
+        rows = table.join(ok, "activity_id", "left_semi").groupBy("activity_id").agg(F.count("*").alias(count))
+        result = result.join(rows, "activity_id", "left")
+    _save_activities(c, lambda saved: apply_outcomes(act.upsert_activities(saved, new, c.now), outcome))
+    return result.select("activity_id", "athlete_id", "outcome", *[
+        F.when(F.col("outcome") == "ok", F.coalesce(count, F.lit(0))).cast("long").alias(count) for count in children])
+
+
 def channel_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.channel_catalog(_ctx(spark, tables_dir).table("payloads"))
 
@@ -525,6 +565,18 @@ def latest_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
         trends.cycling_trends(a, 200), trends.swimming_trends(a, 200), _wellness_daily(c, 90))
 
 
+def double_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workouts recorded more than once, and the recording that load reports should count."""
+    c = _ctx(spark, tables_dir)
+    return recordings.double_recordings(c.table("activities"), lambda df: c.store.write("recording_groups", df))
+
+
+def race_prediction_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fastest recorded race distances beside the device's latest predictions."""
+    c = _ctx(spark, tables_dir)
+    return races.race_prediction_check(c.table("activities"), c.table("activity_samples"), _biometrics(c))
+
+
 def training_load_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _impute(_ctx(spark, tables_dir).table("activities"))
 

@@ -35,12 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their tables and streaming checkpoints below it.  It is never
     invented here: a job on a cluster must be told where shared storage is.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or current
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage so jobs can write tables"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:  # setting it again would start a new subfolder and hide the tables saved before
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
