@@ -78,18 +78,20 @@ def _visit(pivots: np.ndarray, k: int, kept: float, least: int):
             for q_ids, q_flat, v_ids, v_flat in zip(*(batch.column(n).to_pylist() for n in ("q_ids", "q_vectors", "ids", "vectors")), strict=True):
                 q_ids, v_ids = np.frombuffer(q_ids, "i8"), np.frombuffer(v_ids, "i8")
                 queries, vectors = (np.frombuffer(x, "f8").reshape(len(i), -1) for x, i in ((q_flat, q_ids), (v_flat, v_ids)))
-                q_ranks, v_ranks = _orders(queries, pivots), _orders(vectors, pivots)
+                q_ranks, v_ranks = _orders(queries, pivots), np.ascontiguousarray(_orders(vectors, pivots).T)
                 size = max(least, int(kept * len(v_ids)))
+                # More than a matrix product can be off, so copies of a vector, which must tie, stay together.
+                slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
                 for i, own in enumerate(q_ids):
                     near = np.arange(len(v_ids))
                     if size < len(v_ids):
-                        footrule = np.abs(v_ranks - q_ranks[i]).sum(axis=1, dtype="i4")
+                        footrule = np.abs(v_ranks - q_ranks[i][:, None]).sum(axis=0, dtype="i2" if len(pivots) < 256 else "i4")
                         near = np.flatnonzero(footrule <= np.partition(footrule, size)[size])
                     near = near[v_ids[near] != own]
-                    score = (vectors[near] * queries[i]).sum(axis=1)
                     if len(near) > k:
-                        cut = np.partition(score, len(near) - k)[len(near) - k]
-                        near, score = near[score >= cut], score[score >= cut]
+                        rough = vectors[near] @ queries[i]
+                        near = near[rough >= np.partition(rough, len(near) - k)[len(near) - k] - slack[i]]
+                    score = (vectors[near] * queries[i]).sum(axis=1)
                     answers.append((np.full(len(near), own), v_ids[near], score))
                     held += len(near)
                 if held > HELD:
