@@ -7,9 +7,10 @@ one anchor form a *run*.  Equal windows have equal anchors wherever they
 stand, so all occurrences of a window meet in one anchor group.
 
 Inside a group, a run whose whole content occurs earlier is a copy, and is
-settled at once.  Only the first occurrence of a run that shares its anchor
-with other runs stays open: some of its windows may occur elsewhere.  The
-callers settle those few runs, each in its own way.
+settled at once.  The first occurrence of a run stays open if it shares its
+anchor with other runs, as some of its windows may occur there, or if it holds
+a window twice, as short periodic passages do.  The callers settle those few
+runs, each in its own way.
 """
 
 from __future__ import annotations
@@ -69,8 +70,21 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
+def _holds_twice(windows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which runs, given by their first windows, hold two equal windows."""
+    out, ordered = np.zeros(len(first), bool), np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(twice):
+        at = np.flatnonzero(np.isin(windows, twice))
+        run, window = np.searchsorted(first, at, "right") - 1, windows[at]
+        order = np.lexsort((window, run))
+        run, window = run[order], window[order]
+        out[run[1:][(run[1:] == run[:-1]) & (window[1:] == window[:-1])]] = True
+    return out
+
+
 def window_runs(symbols: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per piece of a text: anchor, content hash, first window and number of windows of each run."""
+    """Per piece of a text: anchor, content hash, first window and number of windows of each run, and whether it holds a window twice."""
     for low in range(0, len(symbols) - length + 1, PIECE):
         part = symbols[low : low + PIECE + length - 1]
         grams, windows = gram_hashes(part, gram, length)
@@ -84,19 +98,19 @@ def window_runs(symbols: np.ndarray, length: int, gram: int) -> Iterator[tuple[n
             first = np.repeat(first, cuts) + nth * length
             count = np.minimum(length, ends - first)
         content = mix(windows[first], windows[first + count - 1] + count.astype("u8"))
-        yield anchors[first], content, first + low, count
+        yield anchors[first], content, first + low, count, _holds_twice(windows, first)
 
 
 def _emit_runs(symbols_of: Callable[[bytes], np.ndarray], length: int, gram: int):
     def emit(batches):
         seen: dict[int, int] = {}
         for batch in batches:
-            columns: list[list] = [[], [], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], [], []]
             for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 symbols = symbols_of(text or b"")
                 if len(symbols) < length:
                     continue
-                for anchors, content, first, count in window_runs(symbols, length, gram):
+                for anchors, content, first, count, twice in window_runs(symbols, length, gram):
                     known, at = [], doc << 44
                     for key, start in zip((anchors ^ (content * _M1)).tolist(), first.tolist(), strict=True):
                         place = at + start
@@ -115,14 +129,14 @@ def _emit_runs(symbols_of: Callable[[bytes], np.ndarray], length: int, gram: int
                     apart = mix(first[new].astype("u8"), np.full(len(new), doc & (2**64 - 1), "u8"))
                     for column, values in zip(columns, (
                         np.where(known[new], apart, anchors[new]).view("i8"), content[new].view("i8"),
-                        np.full(len(new), doc, "i8"), first[new].astype("i8"), total.astype("i8"), known[new],
+                        np.full(len(new), doc, "i8"), first[new].astype("i8"), total.astype("i8"), known[new], twice[new],
                     ), strict=True):
                         column.append(values)
                 if len(seen) > REMEMBERED:
                     seen.clear()
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                                 ["anchor", "content", "doc", "start", "n", "known"])
+                                                 ["anchor", "content", "doc", "start", "n", "known", "twice"])
     return emit
 
 
@@ -134,14 +148,14 @@ def repeated_runs(docs: DataFrame, symbols_of: Callable[[bytes], np.ndarray], le
     ``crowded`` (the anchor has over :data:`CROWD` runs).
     """
     runs = docs.mapInArrow(_emit_runs(symbols_of, length, gram),
-                           "anchor long, content long, doc long, start long, n long, known boolean")
+                           "anchor long, content long, doc long, start long, n long, known boolean, twice boolean")
     group, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy("doc", "start")
     marked = runs.repartition("anchor").withColumns({
         "copy": F.col("known") | (F.first("doc").over(same) != F.col("doc")) | (F.first("start").over(same) != F.col("start")),
         "mixed": F.min("content").over(group) != F.max("content").over(group),
         "crowded": F.count("content").over(group) > CROWD,
     })
-    return written(marked.filter("copy OR mixed").select("doc", "start", "n", "copy", "anchor", "crowded"))
+    return written(marked.filter("copy OR mixed OR twice").select("doc", "start", "n", "copy", "anchor", "crowded"))
 
 
 def open_texts(docs: DataFrame, runs: DataFrame) -> DataFrame:

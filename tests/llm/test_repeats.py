@@ -72,6 +72,17 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, cut):
     assert cut(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_periodic_passages_that_stand_once(spark):
+    """A passage that repeats only itself keeps its first period."""
+    plain = " ".join(f"word{i}" for i in range(60))
+    df = spark.createDataFrame([(1, "Heer " * 25, None, None), (2, plain, None, None), (3, plain.upper() + " to and fro" * 9, None, None)], SCHEMA)
+    words = {r.doc_id: (r.n_removed, r.text) for r in cut_repeated_words(df).collect()}
+    assert words[1] == (24, "Heer ") and words[2] == (0, plain) and words[3][0] == 24
+    df = spark.createDataFrame([(1, "z" * 150, None, None), (2, plain, None, None), (3, plain.upper() + "tofro" * 25, None, None)], SCHEMA)
+    kept = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in cut_repeated_bytes(df).collect()}
+    assert kept[1] == (149, b"z") and kept[2] == (0, plain.encode()) and kept[3][0] == 120
+
+
 def test_suffix_groups_survive_flushes(spark, monkeypatch):
     """Groups that do not fit one sort still find their first occurrence."""
     from pacework.llm import suffix_sort
