@@ -84,6 +84,23 @@ def test_licenses(spark):
     assert license_scan(df.limit(0)).count() == 0
 
 
+def test_common_licenses_and_notices(spark):
+    bsd = "\n".join(["Copyright (c) 2001, Example Club.", "All rights reserved.", "", SENTENCES["bsd-grant"], "1. " + SENTENCES["bsd-source"] + ".", "2. " + SENTENCES["bsd-binary"] + ".",
+                     "3. Neither the name of the Example Club nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."])
+    gnu = "This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} General Public\n * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version."
+    texts = {
+        "Some prose.\nAll rights reserved.\nMore": ["All-rights-reserved"], "Copyright 2020 Example Club, all rights reserved": ["All-rights-reserved"], bsd: ["BSD-3-Clause"],
+        "/*\n * " + gnu.format("program", "", 2) + "\n */": ["GPL-2.0-or-later"], gnu.format("library", "Lesser", "2.1"): ["LGPL-2.1-or-later"], gnu.format("program", "Affero", 3): ["AGPL-3.0-or-later"],
+        "Our tool is licensed under the GPLv2.": ["GPL-2.0-only"], "Our tool is licensed under the GPLv2+.": ["GPL-2.0-or-later"], "# SPDX-License-Identifier: LGPL-3.0-only": ["LGPL-3.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"], "To the extent possible under law, Example Club has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "// Distributed under the Boost Software License, Version 1.0.\n// (See": ["BSL-1.0"], "The server is available under the Business Source License 1.1.": ["BUSL-1.1"],
+        "The name of the game is chess.": [], "The rights are reserved.": [], "This is licensed under terms of our own.": []}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in license_scan(df).collect()} == dict(enumerate(texts.values()))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 16)))]
