@@ -12,6 +12,8 @@ from pacework.session import shared_dir
 
 #: Largest table, in bytes of its rows, that a join copies to every executor.
 BROADCAST_BYTES = 48 << 20
+#: Row keys from here on belong to rows that have no id of their own.
+SPARE_KEYS = (1 << 63) - (1 << 53)
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -51,6 +53,23 @@ def keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def with_row_keys(docs: DataFrame, id_col: str, key: str) -> DataFrame:
+    """``docs`` plus a column ``key`` that differs in every row.
+
+    It is the row's id, so keys sort like ids.  Rows without an id, and all
+    but one of those that share an id, get keys after all ids.
+    """
+    rows = written(docs.withColumn(key, F.monotonically_increasing_id()))
+    own, spare = F.col(id_col).cast("long"), F.col(key) + F.lit(SPARE_KEYS)
+    shared = written(rows.filter(own < SPARE_KEYS).groupBy(own.alias("__id")).agg(F.min(key).alias("__first"), F.count("*").alias("__n"))
+                     .filter("__n > 1").select("__id", "__first"))
+    if shared.isEmpty():
+        return rows.withColumn(key, F.when(own < SPARE_KEYS, own).otherwise(spare))
+    marked = rows.join(small_side(shared, 32), own == F.col("__id"), "left")
+    first = F.col("__first").isNull() | (F.col("__first") == F.col(key))
+    return written(marked.withColumn(key, F.when((own < SPARE_KEYS) & first, own).otherwise(spare)).drop("__id", "__first"))
+
+
 def without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows whose id is in the one-column table ``ids``."""
     gone = written(ids.select(F.col(ids.columns[0]).alias("__gone")).distinct())
