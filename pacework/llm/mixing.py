@@ -74,7 +74,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     def turn(nth: int):
         """The words taken when the source comes round for the ``nth`` time, and the moment they are due."""
         demand = F.col("source_size") * nth + F.col("at")
-        part, rate = demand / F.col("target"), F.col("start")
+        part, rate = F.try_divide(demand, F.col("target")), F.col("start")  # a source without words has target 0
         return F.struct((2 * part / (rate + F.sqrt(rate * rate + 4 * (1 - rate) * part))).alias("position"),
                         F.greatest(F.lit(0), F.least(F.col("size"), words - demand)).alias("words"))
 

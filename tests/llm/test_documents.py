@@ -110,6 +110,13 @@ def test_mix_meets_targets(spark):
     assert sum(size(r.text) for r in got) == sum(r.taken for r in rows)
 
 
+def test_source_without_words_leaves_the_mix_alone(spark):
+    df = _frame(spark, ["one two three", None, "four five", " \t"] * 5, ["a", "b"])
+    taken = {r.doc_id: (r.taken, r.due) for r in mixing_plan(df).collect()}
+    assert len(taken) == 20 and all(taken[i] == (0, []) for i in range(1, 20, 2))
+    assert sum(t for t, _ in taken.values()) == 38  # one and a half times 25 words
+
+
 def test_rates_change_over_training(spark):
     df = _frame(spark, ["one two three"] * 1200, ["a", "b", "c"])
     plan = mixing_plan(df, weights=(1, 1, 1), share=1.0, ramps=(0.5, 1.0, 1.5))
