@@ -109,11 +109,19 @@ def _rows(answers) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in answers[0]], ["query_id", "vec_id", "score"])
 
 
+def _pivots(rows: DataFrame, n: int) -> list[list[float]]:
+    """Different vectors, each with the smallest of its ids, in the order of a hash of those."""
+    rows = rows.select("id", "v", F.xxhash64("v").alias("print"))  # prints travel instead of vectors
+    chosen = [r["print"] for r in rows.groupBy("print").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(n).collect()]
+    found = {r["print"]: r.v for r in rows.filter(F.col("print").isin(chosen)).groupBy("print").agg(F.first("v").alias("v")).collect()}
+    return [found[p] for p in chosen]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, n_pivots: int = 64, posted: int = 4, visited: int = 20, kept: float = 0.35, least: int = 512,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` vectors of largest inner product with each query, but itself.
 
-    ``n_pivots`` vectors, picked by a hash of their ids, are the pivots; every
+    ``n_pivots`` different vectors, picked by a hash of their ids, are the pivots; every
     vector is indexed, in the files of its ``posted`` nearest, and a query
     visits those of its ``visited`` nearest.  Of each block of a file the
     closest ``kept`` share by footrule, at least ``least``, is reranked with
@@ -132,7 +140,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, n_pivots: int =
     size = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = size["size"] if size else 0
     rows, asked = rows.filter(F.size("v") == size), asked.filter(F.size("v") == size)
-    pivots = np.array([r.v for r in rows.orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect()]).reshape(-1, max(1, size))
+    pivots = np.array(_pivots(rows, n_pivots)).reshape(-1, max(1, size))
 
     blocks = "pivot int, ids binary, vectors binary"
     files = rows.mapInArrow(_post(pivots, posted), blocks)

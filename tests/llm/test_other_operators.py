@@ -125,6 +125,17 @@ def test_nearest_vectors(spark):
     assert nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_nearest_vectors_among_copies(spark):
+    """A third of the rows are copies of one vector; those near it still find their other neighbours."""
+    table = np.random.default_rng(7).normal(size=(3000, 64)).astype("f4").astype("f8")
+    table[::3] = (table[0] * 0.7).astype("f4")
+    near = [int(i) for i in np.argsort(-(table @ table[0]), kind="stable") if i % 3][:100]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>").repartition(3)
+    least = {q: np.sort(np.delete(table @ table[q], q))[-10] - 1e-9 for q in near}
+    hits = sum(r.score >= least[r.query_id] for r in nearest(df, df.filter(df.vec_id.isin(near)), k=10).collect())
+    assert hits / (10 * len(near)) >= 0.9
+
+
 def test_toxicity_finds_held_out_insults(spark):
     rng = random.Random(5)
     plain, bad = [f"word{i}" for i in range(200)], ["grobian", "dunce"]  # stand-ins for insults
