@@ -1,11 +1,12 @@
-"""Remove long word sequences that occur earlier in a corpus, by a compacted De Bruijn graph.
+"""Remove long word sequences that occur earlier in a corpus, by the edges of a De Bruijn graph.
 
 Every window of ``length`` words is an edge of the graph, from its first
-``length - 1`` words to its last.  Most edges lie on paths without branches,
-which compact to one row each (the runs of :mod:`pacework.llm.repeats`);
-occurrences of a path meet in a shuffle, and the source coordinates tell the
-first from its copies.  Only where paths branch are edges spelled out and
-joined one by one.
+``length - 1`` words to its last.  Consecutive edges travel as one row (the
+runs of :mod:`pacework.llm.repeats`), which ends where the smallest gram hash
+changes, not where a path branches; nodes and their degrees are not needed.
+Occurrences of a run meet in a shuffle, and the source coordinates tell the
+first from its copies.  Only the edges of runs that stay open are spelled out
+and joined one by one.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def _word_symbols(text: bytes) -> np.ndarray:
 
 
 def _edges(length: int):
-    """Spell out the edges of branching paths."""
+    """Spell out the edges of open runs."""
     def spell(batches):
         for batch in batches:
             columns: list[list] = [[], [], [], []]
