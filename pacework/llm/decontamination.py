@@ -20,6 +20,8 @@ from pacework.llm.tables import utf8
 
 #: Item words in one automaton; larger item sets are read with several, one after another.
 ITEM_WORDS = 100_000
+#: Automata that a task keeps; it builds further ones anew for every batch, so memory does not grow with the items.
+KEPT = 4
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FOLD = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else ord(chr(c).lower()) if chr(c).isupper() else 32 for c in range(256))
 
@@ -76,23 +78,23 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
     blocks = list(_blocks(items, item_id, item_text))
 
     def scan(batches):
-        ready = _automaton(blocks[0].value, window)
+        ready = [_automaton(block.value, window) for block in blocks[:KEPT]]
         for batch in batches:
             texts = utf8(batch.column(1))
-            words = [normalised_words(t) for t in texts]
+            sizes = [0] * len(texts)
             hits: list[list[tuple[int, int]]] = [[] for _ in texts]
             found: list[set] = [set() for _ in texts]
             for i, block in enumerate(blocks):
-                numbers, machine = ready if i == 0 else _automaton(block.value, window)
-                if machine is None:
-                    continue
-                for line, spans, ids in zip(words, hits, found, strict=True):
-                    if line:
+                numbers, machine = ready[i] if i < KEPT else _automaton(block.value, window)
+                for place, text in enumerate(texts):  # only one text is held as words at a time
+                    line = normalised_words(text)
+                    sizes[place] = len(line)
+                    if line and machine is not None:
                         for end, (size, owners) in machine.iter(tuple([numbers.get(w, 0) for w in line])):
-                            spans.append((end - size + 1, end + 1))
-                            ids |= owners
+                            hits[place].append((end - size + 1, end + 1))
+                            found[place] |= owners
             rows = []
-            for text, line, spans, ids in zip(texts, words, hits, found, strict=True):
+            for text, size, spans, ids in zip(texts, sizes, hits, found, strict=True):
                 merged: list[list[int]] = []
                 for start, end in sorted(spans):
                     if merged and start <= merged[-1][1]:
@@ -104,7 +106,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
                 if merged:
                     at = np.array([m.span() for m in _WORD.finditer(text.translate(_FOLD))])
                     places = [{"from": len(text[: at[s, 0]].decode()), "to": len(text[: at[e - 1, 1]].decode())} for s, e in merged]
-                rows.append((len(line), n_hit, sorted(i for i in ids if i is not None), places, n_hit > 0 and n_hit >= share * len(line)))
+                rows.append((size, n_hit, sorted(i for i in ids if i is not None), places, n_hit > 0 and n_hit >= share * size))
             if rows:
                 span = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
                 kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), span, pa.bool_())

@@ -125,7 +125,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, n_pivots: int =
     vector is indexed, in the files of its ``posted`` nearest, and a query
     visits those of its ``visited`` nearest.  Of each block of a file the
     closest ``kept`` share by footrule, at least ``least``, is reranked with
-    exact scores.  Returns ``query_id, rank, vec_id, score``.
+    exact scores.  Queries that find fewer than ``k`` there, such as those far from
+    most vectors, then visit all files.  Returns ``query_id, rank, vec_id, score``.
 
     Rows whose id or vector is null, zero, of another length than most or not
     finite take no part.  Repeated rows answer once.  An empty table gives an
@@ -144,8 +145,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, n_pivots: int =
 
     blocks = "pivot int, ids binary, vectors binary"
     files = rows.mapInArrow(_post(pivots, posted), blocks)
-    visits = asked.mapInArrow(_post(pivots, visited), blocks).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
-    found = written(visits.join(files, "pivot").mapInArrow(_visit(pivots, k, kept, least), "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
-            .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def answers(asked: DataFrame, files: DataFrame, visited: int, kept: float) -> DataFrame:
+        visits = asked.mapInArrow(_post(pivots, visited), blocks).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
+        found = written(visits.join(files, "pivot").mapInArrow(_visit(pivots, k, kept, least), "query_id long, vec_id long, score double"))
+        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
+        return written(best.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+    best = answers(asked, files, visited, kept)
+    full = best.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = written(asked.join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return best
+    return best.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(
+        answers(short, rows.mapInArrow(_post(pivots, 1), blocks), n_pivots, 1.0))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pacework.llm.decontamination import contamination
 from pacework.llm.license_rules import license_scan
+from pacework.llm.max_score import top_k
 from pacework.llm.mixing import mixing_plan
 from pacework.llm.permutation_index import nearest
 from pacework.llm.reply_trees import conversations, read_turns, unescape
@@ -60,6 +61,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(vectors, vectors.filter("vec_id % 20 = 0"))
 
 
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors of highest whole-number inner product with every fiftieth one, exactly."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences each document names or contains."""
     return license_scan(_table(spark, tables_dir, "documents"))
