@@ -29,6 +29,8 @@ LEAF = 32
 SHRINK = 0.8
 #: Nodes looked at in the first step of a search; each step doubles it.
 STEP = 16
+#: The window of all scores.
+ANY = np.array([np.iinfo("i8").min]), np.array([np.iinfo("i8").max])
 _NODES = ["centre", "start", "end", "first", "last"]  # rows below a node, in tree order, and its children
 
 
@@ -78,21 +80,21 @@ class Tree:
     def __init__(self, ids, labels, vectors, order, nodes, radii):
         self.ids, self.labels, self.vectors, self.order, self.radii = ids, labels, vectors, order, radii
         self.centre, self.start, self.end, self.first, self.last = nodes.T
-        self.centres = augmented(vectors)[self.centre]
-        self.norm = (self.centres[0] ** 2).sum() if len(nodes) else 0.0
+        self.centres = vectors[self.centre].astype("f8")
+        self.norm = (vectors.astype("f8") ** 2).sum(axis=1).max()  # the squared norm of all augmented vectors
 
     def search(self, query: np.ndarray, k: int, low: np.ndarray, high: np.ndarray, allowed: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per window, (scores, ids) of the ``k`` best ``allowed`` rows that score from ``low`` to ``high``."""
         best = [(np.empty(0, self.vectors.dtype), np.empty(0, "i8")) for _ in low]
-        least, reached = low.astype("f8"), np.append(query, 0).astype("f8")
-        both = self.norm + (reached ** 2).sum()
-        slack = 1e-9 * (both + 1)  # far more than rounding can shift a bound
+        least, double = low.copy(), query.astype("f8")
+        both = self.norm + double @ double
+        slack = 1e-6 * (both + 1)  # far more than rounding can shift a bound
 
         def wanted(top, bottom):
             return ((top[:, None] >= least) & (bottom[:, None] <= high)).any(axis=1)
 
         def bounded(nodes):
-            away = np.linalg.norm(self.centres[nodes] - reached, axis=1)
+            away = np.sqrt(np.maximum(both - 2 * (self.centres[nodes] @ double), 0))
             return (both - np.maximum(away - self.radii[nodes], 0) ** 2) / 2 + slack, (both - (away + self.radii[nodes]) ** 2) / 2 - slack
 
         nodes, step = np.zeros(1, int), STEP
@@ -140,7 +142,7 @@ def _positives(k: int):
         for tree, q_ids, q_labels, queries, _ in _visits(batches):
             found = []
             for own, label, query in zip(q_ids, q_labels, queries, strict=True):
-                [(scores, ids)] = tree.search(query, k, np.array([-np.inf]), np.array([np.inf]), (tree.labels == label) & (tree.ids != own))
+                [(scores, ids)] = tree.search(query, k, *ANY, (tree.labels == label) & (tree.ids != own))
                 found.append((np.full(len(ids), own), ids, scores.astype("i8")))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["anchor_id", "positive_id", "positive_score"])
     return search

@@ -5,8 +5,9 @@ component has that sign.  A query's terms either raise a score (equal signs) or
 lower it, and a raising term can add no more than the query's weight times the
 largest component in its list.  Terms whose bounds together cannot reach the
 current k-th best score are non-essential: a vector found in none of the other
-lists cannot be an answer.  So only essential lists are read in full, and the
-remaining terms are probed for those vectors that are still competitive.
+lists cannot be an answer.  So essential lists are read in full, along with those
+that only lower scores, and the non-essential terms are probed, largest bound
+first, for vectors that are still competitive.
 """
 
 from __future__ import annotations
@@ -20,57 +21,54 @@ from pacework.llm.tables import written
 from pacework.llm.vector_blocks import beside, integer_rows, matrix, packed, usual_size
 
 #: Bytes of vectors in one block, and queries that a block meets at once.
-BLOCK_BYTES, QUERIES = 8 << 20, 256
+BLOCK_BYTES, QUERIES = 2 << 20, 256
 #: Vectors that share posting lists; later ones profit from the best scores of earlier ones.
 SHARD = 2_048
 #: Terms probed before vectors that fell behind are dropped.
 PROBED = 8
 
 
+def _least(kind: np.dtype) -> float | int:
+    """A score that every vector reaches."""
+    return -np.inf if kind.kind == "f" else np.iinfo(kind).min
+
+
 class Shard:
-    """Posting lists of some vectors, given as rows of whole numbers in ascending order of their ids."""
+    """Posting lists of some vectors, given as rows of whole numbers.
+
+    ``lists`` has a row for every term, positive components before negative
+    ones, with the size of the component of each vector or 0.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids = ids
-        self.columns = np.ascontiguousarray(vectors.T)
-        self.lists = {}
-        for sign in (1, -1):
-            for dimension, column in enumerate(self.columns):
-                found = np.flatnonzero(column > 0 if sign > 0 else column < 0)
-                if len(found):
-                    weights = np.abs(column[found])
-                    self.lists[dimension, sign] = found, weights, weights.max()
-
-    def best(self, query: np.ndarray, own: int, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """(scores, ids) of the ``k`` best vectors other than ``own`` that score ``least`` or more."""
-        raising, lowering = [], []
-        for dimension in np.flatnonzero(query):
-            for sign in (1, -1):
-                if (dimension, sign) in self.lists:
-                    terms = raising if (query[dimension] > 0) == (sign > 0) else lowering
-                    terms.append((abs(query[dimension]) * self.lists[dimension, sign][2], dimension, sign))
-        raising.sort(reverse=True)
-        lowering.sort(reverse=True)
-        bounds = np.array([bound for bound, _, _ in raising] + [0.0])
-        rest = np.cumsum(bounds[::-1])[::-1]  # what the terms from each place on can add
-        beaten = np.flatnonzero(rest < least)
-        essential = beaten[0] if len(beaten) else len(raising)
-
-        score = np.zeros(len(self.ids), self.columns.dtype)
-        for _, dimension, sign in raising[:essential]:
-            found, weights, _ = self.lists[dimension, sign]
-            score[found] += abs(query[dimension]) * weights
-        alive = np.flatnonzero(score) if len(beaten) else np.arange(len(score))
-        alive = alive[self.ids[alive] != own]
-
-        others = lowering + raising[essential:]
-        for low in range(0, len(others), PROBED):
-            for _, dimension, sign in others[low : low + PROBED]:
-                added = query[dimension] * self.columns[dimension, alive]
-                score[alive] += np.maximum(added, 0) if (query[dimension] > 0) == (sign > 0) else np.minimum(added, 0)
-            place = essential + max(0, low + PROBED - len(lowering))
-            alive = alive[score[alive] + rest[min(place, len(raising))] >= least]
-        return first_k(score[alive], self.ids[alive], k)
+        self.lists = np.concatenate([np.maximum(vectors, 0).T, np.maximum(-vectors, 0).T])
+        self.tops = self.lists.max(axis=1)
+
+    def best(self, queries: np.ndarray, own: np.ndarray, k: int, least: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query, (scores, ids) of the ``k`` best vectors other than its ``own`` that score ``least`` or more."""
+        positive, negative = np.maximum(queries, 0), np.maximum(-queries, 0)
+        raising, lowering = np.hstack([positive, negative]), np.hstack([negative, positive])
+        bounds = raising * self.tops
+        order = np.argsort(bounds, axis=1)
+        idle = np.zeros(bounds.shape, bool)  # the non-essential terms
+        np.put_along_axis(idle, order, np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1) < least[:, None], axis=1)
+        scores = (np.where(idle, 0, raising) - lowering) @ self.lists
+        rest = np.where(idle, bounds, 0)
+        competitive = scores + rest.sum(axis=1)[:, None] >= least[:, None]
+
+        found = []
+        for i, score in enumerate(scores):
+            alive = np.flatnonzero(competitive[i] & (self.ids != own[i]))
+            score = score[alive]
+            terms = order[i, ::-1][np.count_nonzero(~idle[i]) :]
+            for low in range(0, len(terms), PROBED):
+                probed = terms[low : low + PROBED]
+                score = score + raising[i, probed] @ self.lists[probed[:, None], alive]
+                near = score + rest[i, terms[low + PROBED :]].sum() >= least[i]
+                score, alive = score[near], alive[near]
+            found.append(first_k(score, self.ids[alive], k))
+        return found
 
 
 def first_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,14 +87,14 @@ def _search(k: int):
                 q_ids, ids = np.frombuffer(q_ids, "i8"), np.frombuffer(ids, "i8")
                 queries = matrix(q_data, len(q_ids))
                 vectors = matrix(data, len(ids), int(np.abs(queries).max(initial=0)))
-                shards = [Shard(ids[low : low + SHARD], vectors[low : low + SHARD]) for low in range(0, len(ids), SHARD)]
-                found = []
-                for own, query in zip(q_ids, queries.astype(vectors.dtype), strict=True):
-                    scores, near = np.empty(0, vectors.dtype), np.empty(0, "i8")
-                    for shard in shards:
-                        more = shard.best(query, own, k, scores[-1] if len(scores) == k else -np.inf)
-                        scores, near = first_k(np.concatenate([scores, more[0]]), np.concatenate([near, more[1]]), k)
-                    found.append((np.full(len(near), own), near, scores.astype("i8")))
+                queries = queries.astype(vectors.dtype)
+                best = [(np.empty(0, vectors.dtype), np.empty(0, "i8"))] * len(q_ids)
+                least = np.full(len(q_ids), _least(vectors.dtype), vectors.dtype)
+                for low in range(0, len(ids), SHARD):
+                    more = Shard(ids[low : low + SHARD], vectors[low : low + SHARD]).best(queries, q_ids, k, least)
+                    best = [first_k(*map(np.concatenate, zip(*both, strict=True)), k) for both in zip(best, more, strict=True)]
+                    least = np.array([scores[-1] if len(scores) == k else _least(vectors.dtype) for scores, _ in best], vectors.dtype)
+                found = [(np.full(len(near), own), near, scores.astype("i8")) for own, (scores, near) in zip(q_ids, best, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
     return search
 

@@ -52,16 +52,17 @@ def packed(rows: DataFrame, per_block: int, extend=None, schema: str = "") -> tu
 
 
 def beside(queries: DataFrame, blocks: DataFrame, n: int) -> DataFrame:
-    """Each row of ``queries`` beside every one of the ``n`` blocks, whose columns keep their names."""
-    return queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))).join(blocks, "block")
+    """Each row of ``queries`` beside every one of the ``n`` blocks, whose columns keep their names; one task a block."""
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    return queries.withColumn("block", numbers).repartition(n, "block").join(blocks.repartition(n, "block"), "block")
 
 
 def matrix(data: bytes, rows: int, other: int = 1) -> np.ndarray:
     """Packed vectors as a matrix whose products with components up to ``other`` are exact.
 
-    Doubles hold whole numbers up to 2**53 and multiply fastest; beyond that
-    the numbers stay 64-bit integers.
+    Floats hold whole numbers up to 2**24, doubles up to 2**53, and both
+    multiply fast; beyond that the numbers stay 64-bit integers.
     """
     whole = np.frombuffer(data, "i8").reshape(rows, -1)
     size = int(np.abs(whole).max(initial=0)) * max(1, other) * max(1, whole.shape[1])
-    return whole.astype("f8") if size < 1 << 53 else whole
+    return whole.astype("f4" if size < 1 << 24 else "f8") if size < 1 << 53 else whole
