@@ -2,9 +2,10 @@
 
 A text is valid when it can stand as the only element of an array and as
 the only value of an object.  Either test alone lets some trailing text
-through.  Both stream over the text, so payloads of any size pass, and
-duplicate object keys are legal (the later one wins).  Kind and emptiness
-are read from the trimmed text itself.
+through.  The second parses strictly: names and strings need double quotes,
+strings hold no raw line breaks, and NaN is no number.  Both stream over the
+text, so payloads of any size pass, and duplicate object keys are legal (the
+later one wins).  Kind and emptiness are read from the trimmed text itself.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: White space that JSON allows around values.
 BLANKS = " \t\r\n"
+#: Parser settings that put any text that is not strict JSON into the column ``bad``.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad", "maxStringLen": "2000000000"}
 
 
 def _c(col: Column | str) -> Column:
@@ -24,8 +27,8 @@ def json_valid(col: Column | str) -> Column:
     """True when the text is one complete JSON value, NULL text gives False."""
     c = _c(col)
     element = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    value = F.json_object_keys(F.concat(F.lit('{"k":'), c, F.lit("}"))) == F.array(F.lit("k"))
-    return F.coalesce(element & value, F.lit(False))
+    value = F.from_json(F.concat(F.lit('{"k":'), c, F.lit("}")), "k string, bad string", STRICT)
+    return F.coalesce(element & value["bad"].isNull(), F.lit(False))
 
 
 def json_kind_of_valid(col: Column | str) -> Column:

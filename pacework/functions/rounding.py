@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 def round_half_even(col: Column | str, places: int) -> Column:
     """Round a double to ``places`` decimals, half-even on its binary value.
 
-    NULL stays NULL.  The pattern has no grouping separator, so the text
-    casts straight back to double.
+    NULL, infinite values and NaN stay as they are.  The pattern has no grouping
+    separator, so the text casts straight back to double.
     """
     c = F.col(col) if isinstance(col, str) else col
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.call_function("format_number", c, F.lit(pattern)).cast("double")
+    finite = F.abs(c) < float("inf")  # NaN ranks above infinity
+    return F.when(finite, F.call_function("format_number", F.when(finite, c), F.lit(pattern)).cast("double")).otherwise(c.cast("double"))
 
 
 def round_half_up(col: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pacework.functions.jsontext import json_kind_of_valid, json_valid
 from pacework.functions.timeparse import midnight_days_before
 from pacework.sources.envelope import latest_per_key, successful_fetches
 
@@ -41,7 +42,7 @@ _DESCRIPTORS = T.StructType([T.StructField("metricDescriptors", T.ArrayType(
 def channel_catalog(payloads: DataFrame) -> DataFrame:
     """Sorted channel keys of each activity's newest detail payload ('?' = no key)."""
     f = successful_fetches(payloads, ("activity_details",))
-    f = f.filter(F.substring(F.trim("payload"), 1, 1) == "{").filter(F.try_parse_json("payload").isNotNull())
+    f = f.filter((json_kind_of_valid("payload") == "object") & json_valid("payload"))
     newest = latest_per_key(f.select("athlete_id", "entity_key", "fetched_at", "seq", "payload"),
                             ["athlete_id", "entity_key"])
     d = newest.select("athlete_id", "entity_key",

@@ -158,6 +158,17 @@ def thin_samples(samples: DataFrame, every: int = 1) -> DataFrame:
     return s.withColumn("_rn", F.row_number().over(w)).filter((F.col("_rn") - 1) % every == 0).drop("_rn")
 
 
+def with_corrupt_clock(samples: DataFrame, longest_pause_s: float) -> DataFrame:
+    """Add ``corrupt``: the elapsed time is missing, negative or not finite, or follows a pause that is too long."""
+    at = F.col("elapsed_s")
+    sound = F.coalesce((at >= 0) & (at < float("inf")), F.lit(False))
+    activity = Window.partitionBy("activity_id")
+    before = F.coalesce(F.lag("_at").over(activity.orderBy(F.col("_at").asc_nulls_last())), F.lit(0.0))
+    jump = F.when(F.col("_at") - before > longest_pause_s, F.col("_at"))
+    return (samples.withColumn("_at", F.when(sound, at)).withColumn("_jump", jump).withColumn("_cut", F.min("_jump").over(activity))
+            .withColumn("corrupt", F.col("_at").isNull() | F.coalesce(F.col("_at") >= F.col("_cut"), F.lit(False))).drop("_at", "_jump", "_cut"))
+
+
 def hr_zone_times(samples: DataFrame, activities: DataFrame, zones: DataFrame, preferred: DataFrame,
                   longest_gap_s: int = 60) -> DataFrame:
     """Seconds in each heart-rate zone per activity with heart rates.

@@ -22,6 +22,14 @@ def default_now(as_of: date) -> datetime:
     return datetime(as_of.year, as_of.month, as_of.day)
 
 
+class SavedTables(str):
+    """A data folder whose saved tables, where jobs have left any, stand in for the stored ones.
+
+    Any report takes it in place of the plain path: ``jobs.weekly_summary(spark,
+    SavedTables("/data"))`` shows what the last ingest saved.
+    """
+
+
 @dataclass
 class JobContext:
     """Input tables of one data folder and the warehouse its jobs write to."""
@@ -42,9 +50,16 @@ class JobContext:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            if name == "payloads":
+            saved = self.saved(name)
+            if saved is not None:
+                df = saved
+            elif name == "payloads":
                 df = self.spark.read.schema(ENVELOPE).parquet(f"{self.tables_dir.rstrip('/')}/payloads.parquet")
             else:
                 df = read_table(self.spark, self.tables_dir, name)
             self._cache[name] = df
         return self._cache[name]
+
+    def saved(self, name: str) -> DataFrame | None:
+        """The saved table for a report on saved tables, else None."""
+        return self.store.read(name) if isinstance(self.tables_dir, SavedTables) else None

@@ -26,7 +26,7 @@ from pacework.plans.context import DEFAULT_AS_OF, JobContext
 from pacework.sources.archive import ARCHIVE_KEY
 from pacework.sources.archive import payload_versions as _payload_versions
 from pacework.sources.archive import raw_archive as _raw_archive
-from pacework.sources.envelope import ENVELOPE_KEY, classify_fetches
+from pacework.sources.envelope import classify_fetches
 
 EXPORT_START = date(2000, 1, 1)
 
@@ -40,15 +40,11 @@ def _ctx(spark, tables_dir, as_of=None, now=None) -> JobContext:
 def land_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every fetch, quarantine rejects with a reason, route ok rows by source."""
     c = _ctx(spark, tables_dir)
-    fetches = classify_fetches(c.table("payloads")).dropDuplicates(
-        list(ENVELOPE_KEY) + ["ref_date", "payload", "error"])
-    c.store.write("quarantine", fetches.filter(F.col("status") == "rejected").select(
-        "athlete_id", "source", "entity_key", "ref_date", "fetched_at", "seq", "payload", "error", "reject_reason"))
-    c.store.write("landed", fetches.filter(F.col("status") == "ok").select(
-        "athlete_id", "source", "entity_key", "ref_date", "fetched_at", "seq", "payload", "json_kind"),
-        partition_by=["source"])
-    return fetches.select("athlete_id", "source", "entity_key", "ref_date", "fetched_at", "seq",
-                          "status", "json_kind").distinct()
+    fetches = classify_fetches(c.table("payloads").dropDuplicates())
+    # One write: usable fetches below ``route=<source>``, all others below their status, so rejects lie in a folder of their own.
+    route = F.when(F.col("status") == "ok", F.col("source")).otherwise(F.concat(F.lit("_"), "status"))
+    landed = c.store.write("landed", fetches.withColumn("route", route), partition_by=["route"])
+    return landed.select("athlete_id", "source", "entity_key", "ref_date", "fetched_at", "seq", "status", "json_kind").distinct()
 
 
 def _archive(c: JobContext) -> DataFrame:
@@ -58,9 +54,13 @@ def _archive(c: JobContext) -> DataFrame:
 
 
 def _written_archive(c: JobContext) -> DataFrame:
-    """The archive of the landed payloads, written once for jobs that read it several times."""
+    """The archive of the landed payloads, written once for jobs that read it several times.
+
+    So is the list of refetched entities, whose size then tells Spark whether payloads can stay where they are.
+    """
     if "written archive" not in c._cache:
-        c._cache["written archive"] = c.store.write("landed_archive", _archive(c), partition_by=["source"])
+        archive = _raw_archive(c.table("payloads"), lambda repeated: c.store.write("refetched_entities", repeated))
+        c._cache["written archive"] = c.store.write("landed_archive", archive, partition_by=["source"])
     return c._cache["written archive"]
 
 
@@ -88,10 +88,11 @@ def payload_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.store.write("payload_versions", _payload_versions(c.table("payloads")))
 
 
-def _save_activities(c: JobContext, change) -> DataFrame:
-    """Apply a change to the newest saved activities, which start as the stored ones."""
-    saved = c.store.read("activities")
-    return c.store.write("activities", change(c.table("activities") if saved is None else saved))
+def _save_activities(c: JobContext, touched: DataFrame, change) -> DataFrame:
+    """Apply a change to those parts of the saved activities, at first the stored ones, that hold ``touched`` ids."""
+    touched = c.store.write("touched_activities", touched.select("activity_id").distinct())
+    c.store.change("activities", "activity_id", touched, change, first=c.table("activities"))
+    return c.store.read("activities")
 
 
 # ------------------------------------------------------------- activities --
@@ -105,15 +106,13 @@ def _ingested_activities(c: JobContext, windowed: bool = True) -> tuple[DataFram
     key = ("ingested", windowed)
     if key not in c._cache:
         stored = c.table("activities")
-        s = act.parse_summaries(c.table("payloads"))
-        good = s.filter(F.col("reject_reason").isNull())
+        good = act.usable_summaries(c.table("payloads"))
         if windowed:
             win = act.activity_window(stored, c.table("athletes"), c.as_of)
             d = F.to_date("start_time_local")
             good = good.join(win, "athlete_id", "left").filter(
                 (d >= F.coalesce("window_start", F.date_sub(F.lit(c.as_of), 1825))) & (d <= F.lit(c.as_of))
             ).drop("window_start")
-        good = good.drop("reject_reason")
         c._cache[key] = (act.upsert_activities(stored, good, c.now), good)
     return c._cache[key]
 
@@ -121,11 +120,11 @@ def _ingested_activities(c: JobContext, windowed: bool = True) -> tuple[DataFram
 def activity_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Upsert summaries dated from the athlete's newest stored start minus 3 days."""
     c = _ctx(spark, tables_dir, as_of)
-    rejects = act.parse_summaries(c.table("payloads")).filter(F.col("reject_reason").isNotNull())
+    rejects = act.parse_summaries(c.table("payloads"), every=True).filter(F.col("reject_reason").isNotNull())
     c.store.write("activity_rejects", rejects.select("athlete_id", "entity_key", "fetched_at", "seq", "raw",
                                                      "reject_reason"))
     _, summaries = _ingested_activities(c)
-    return _save_activities(c, lambda saved: act.upsert_activities(saved, summaries, c.now))
+    return _save_activities(c, summaries, lambda saved: act.upsert_activities(saved, summaries, c.now))
 
 
 # ----------------------------------------------------------------- details --
@@ -140,8 +139,9 @@ def _details(c: JobContext) -> DetailBatch:
 
 def _replaced(c: JobContext, name: str, fresh: DataFrame, activities: DataFrame) -> DataFrame:
     """Save the child rows of re-ingested activities beside those of all others; return the former."""
-    table = c.store.write(name, replace_children(c.store.read(name), fresh, activities))
-    return table.join(activities, "activity_id", "left_semi").select(*fresh.columns)
+    activities = c.store.write("touched_activities", activities.select("activity_id").distinct())
+    c.store.replace(name, "activity_id", fresh, activities)
+    return c.store.read(name).join(activities, "activity_id", "left_semi").select(*fresh.columns)
 
 
 def sample_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +206,8 @@ def detail_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = detail_batch(payloads, acts, None, materialize=lambda df: c.store.write("decoded_samples", df))
     fresh = b.outcome.join(newest_detail_fetch(payloads), "activity_id")
     out = c.store.write("detail_outcomes", fresh if settled is None else settled.select(*fresh.columns).unionByName(fresh))
-    _save_activities(c, lambda saved: apply_outcomes(act.upsert_activities(saved, summaries, c.now), out))
+    touched = summaries.select("activity_id").unionByName(out.select("activity_id"))
+    _save_activities(c, touched, lambda saved: apply_outcomes(act.upsert_activities(saved, summaries, c.now), out))
     return out.drop("fetch")
 
 
@@ -245,7 +246,8 @@ def pending_detail_ingest(spark: SparkSession, tables_dir: str, resume: bool = F
         table = c.store.write(name, replace_children(saved, fresh.join(ok, "activity_id", "left_semi"), replaced))
         rows = table.join(ok, "activity_id", "left_semi").groupBy("activity_id").agg(F.count("*").alias(count))
         result = result.join(rows, "activity_id", "left")
-    _save_activities(c, lambda saved: apply_outcomes(act.upsert_activities(saved, new, c.now), outcome))
+    touched = new.select("activity_id").unionByName(outcome.select("activity_id"))
+    _save_activities(c, touched, lambda saved: apply_outcomes(act.upsert_activities(saved, new, c.now), outcome))
     return result.select("activity_id", "athlete_id", "outcome", *[
         F.when(F.col("outcome") == "ok", F.coalesce(count, F.lit(0))).cast("long").alias(count) for count in children])
 
@@ -277,27 +279,29 @@ def _readiness(c: JobContext) -> DataFrame:
 def wellness_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wellness row per athlete and fetched day; wellness table upserted."""
     c = _ctx(spark, tables_dir)
-    merged = daily.wellness_upsert(c.store.read("daily_wellness"), _wellness(c))
-    return c.store.write("daily_wellness", merged)
+    _upserted(c, "daily_wellness", _wellness(c), ["athlete_id", "date"])
+    return c.store.read("daily_wellness")
 
 
 def training_status_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device load and VO2max per day; upserted column group by column group."""
-    c = _ctx(spark, tables_dir)
+    return _save_status(_ctx(spark, tables_dir))
+
+
+def _save_status(c: JobContext) -> DataFrame:
+    fresh = c.store.write("fresh_status", _status(c))
     groups = {"load": daily.LOAD_GROUP, "vo2": daily.VO2_GROUP}
-    merged = daily.upsert_by_group(c.store.read("training_status"), _status(c), ["athlete_id", "date"], groups,
-                                   daily.STATUS_COLUMNS)
-    return c.store.write("training_status", merged)
+    c.store.change("training_status", "athlete_id", fresh.select("athlete_id"), lambda saved: daily.upsert_by_group(
+        saved, fresh, ["athlete_id", "date"], groups, daily.STATUS_COLUMNS))
+    return c.store.read("training_status")
 
 
 def _upserted(c: JobContext, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """Save fresh rows in place of saved ones with the same keys; return the fresh ones."""
-    saved = c.store.read(name)
-    if saved is None:
-        return c.store.write(name, fresh)
-    ids = fresh.select(*keys)
-    table = c.store.write(name, saved.select(*fresh.columns).join(ids, keys, "left_anti").unionByName(fresh))
-    return table.join(ids, keys, "left_semi").select(*fresh.columns)
+    fresh = c.store.write(f"fresh_{name}", fresh)
+    key = f"concat_ws('/', {', '.join(keys)})"
+    c.store.replace(name, key, fresh, fresh.select(F.expr(key)))
+    return fresh
 
 
 def readiness_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,11 +323,8 @@ def biometrics_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _save_hr_zones(c: JobContext) -> DataFrame:
-    fresh = current_state.hr_zone_rows(c.table("payloads"), c.now)
-    stored = c.store.read("hr_zone_config")
-    if stored is not None:
-        fresh = stored.join(fresh.select("athlete_id").distinct(), "athlete_id", "left_anti").unionByName(fresh)
-    return c.store.write("hr_zone_config", fresh)
+    _upserted(c, "hr_zone_config", current_state.hr_zone_rows(c.table("payloads"), c.now), ["athlete_id"])
+    return c.store.read("hr_zone_config")
 
 
 def hr_zone_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,12 +360,18 @@ def hr_zone_time_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         return saved.join(found, "activity_id", "left").withColumns(
             {f"hr_{n}": F.when(lacks, F.col(n)).otherwise(F.col(f"hr_{n}")) for n in names}).select(*saved.columns)
 
-    _save_activities(c, update)
+    _save_activities(c, times, update)
     return times
 
 
 # ------------------------------------------------------------------ reports --
 
+def _reported(c: JobContext, name: str, build) -> DataFrame:
+    """The saved daily or state table for reports on saved tables, else its rows built from the payloads."""
+    saved = c.saved(name)
+    return build(c) if saved is None else saved
+
+
 def _targets(c: JobContext) -> DataFrame:
     if "targets" not in c._cache:
         c._cache["targets"] = targets.effective_targets(c.table("athletes"), c.table("target_settings"))
@@ -384,7 +391,8 @@ def rolling_load(spark: SparkSession, tables_dir: str, as_of=None, days: int = 1
 
 
 def _load_daily(c: JobContext, days: int) -> DataFrame:
-    return load.load_daily(_rolling(c, days), _status(c), _readiness(c))
+    return load.load_daily(
+        _rolling(c, days), _reported(c, "training_status", _status), _reported(c, "training_readiness", _readiness))
 
 
 def load_daily(spark: SparkSession, tables_dir: str, as_of=None, days: int = 120) -> DataFrame:
@@ -429,7 +437,9 @@ def running_weekly(spark: SparkSession, tables_dir: str, as_of=None, weeks: int
 
 
 def _wellness_daily(c: JobContext, days: int) -> DataFrame:
-    return reports.wellness_daily(_wellness(c), _readiness(c), _status(c), c.as_of, days)
+    return reports.wellness_daily(
+        _reported(c, "daily_wellness", _wellness), _reported(c, "training_readiness", _readiness),
+        _reported(c, "training_status", _status), c.as_of, days)
 
 
 def wellness_daily(spark: SparkSession, tables_dir: str, as_of=None, days: int = 90) -> DataFrame:
@@ -440,16 +450,27 @@ def wellness_status_report(spark: SparkSession, tables_dir: str, as_of=None, day
     return reports.wellness_status(_wellness_daily(_ctx(spark, tables_dir, as_of), days))
 
 
-def _decoupling(c: JobContext, activities: DataFrame | None = None) -> DataFrame:
-    a = c.table("activities") if activities is None else activities
-    runs = a.filter(sport_of("type_key") == "run").select("activity_id")
-    return signals.aerobic_decoupling(c.table("activity_samples").join(runs, "activity_id", "left_semi"))
+def recovery_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How heart-rate variability, resting heart rate and sleep follow the training load of the days before."""
+    c = _ctx(spark, tables_dir)
+    return reports.recovery_response(c.table("activities"), _reported(c, "daily_wellness", _wellness))
+
+
+def _decoupling(c: JobContext, samples: DataFrame | None = None) -> DataFrame:
+    samples = c.table("activity_samples") if samples is None else samples
+    runs = c.table("activities").filter(sport_of("type_key") == "run").select("activity_id")
+    return signals.aerobic_decoupling(samples.join(runs, "activity_id", "left_semi"))
 
 
 def decoupling_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoupling of every stored run with samples, written back to activities."""
     c = _ctx(spark, tables_dir)
     d = c.store.write("decoupling", _decoupling(c))
+    _save_decoupling(c, d)
+    return d
+
+
+def _save_decoupling(c: JobContext, d: DataFrame) -> None:
     value = d.select("activity_id", F.col("aerobic_decoupling_pct").alias("_value"), F.lit(True).alias("_found"))
 
     def update(saved: DataFrame) -> DataFrame:
@@ -457,13 +478,13 @@ def decoupling_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         return saved.join(value, "activity_id", "left").withColumn(
             "aerobic_decoupling_pct", F.when(F.col("_found"), F.col("_value")).otherwise(old)).drop("_value", "_found")
 
-    _save_activities(c, update)
-    return d
+    _save_activities(c, d, update)
 
 
 def power_curve_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power curves of all activities with stored samples; saved curves of other activities stay."""
     c = _ctx(spark, tables_dir)
-    return c.store.write("power_curve", signals.power_curve(c.table("activity_samples")))
+    return _replaced(c, "power_curve", signals.power_curve(c.table("activity_samples")), c.table("activity_samples"))
 
 
 def recent_activities(spark: SparkSession, tables_dir: str, limit: int = 100, sport: str | None = None) -> DataFrame:
@@ -501,20 +522,22 @@ def swimming_trends(spark: SparkSession, tables_dir: str, limit: int = 200) -> D
 
 
 def best_power_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time best mean powers.  On saved tables they come from the curves that ingests keep current, without any samples."""
     c = _ctx(spark, tables_dir)
-    a = c.table("activities")
-    rides = a.filter(sport_of("type_key") == "ride").select("activity_id")
-    curves = signals.power_curve(c.table("activity_samples").join(rides, "activity_id", "left_semi"))
+    a, curves = c.table("activities"), c.saved("power_curve")
+    if curves is None:
+        rides = a.filter(sport_of("type_key") == "ride").select("activity_id")
+        curves = signals.power_curve(c.table("activity_samples").join(rides, "activity_id", "left_semi"))
     return trends.best_power_curve(curves, a)
 
 
 def cycling_fitness(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return trends.cycling_fitness(_biometrics(c), c.table("activities"), c.table("athletes"), _targets(c))
+    return trends.cycling_fitness(_reported(c, "biometrics", _biometrics), c.table("activities"), c.table("athletes"), _targets(c))
 
 
 def biometric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.biometric_history(_biometrics(_ctx(spark, tables_dir)))
+    return trends.biometric_history(_reported(_ctx(spark, tables_dir), "biometrics", _biometrics))
 
 
 def swim_session(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,7 +576,7 @@ def activity_census_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_freshness(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     c = _ctx(spark, tables_dir, now=now)
     return profiling.data_freshness(c.table("activities"), c.table("athletes"), c.table("sync_runs"),
-                                    _wellness(c), c.now)
+                                    _reported(c, "daily_wellness", _wellness), c.now)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -627,16 +650,15 @@ def export_daily(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=N
     return exports.export_daily(_archive(c), start, end or c.as_of)
 
 
-def _bundles(c: JobContext, start, end, include_details: bool) -> DataFrame:
-    generated = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None).isoformat() + "Z"
-    return exports.export_bundles(_written_archive(c), c.table("athletes"), start, end, include_details, generated)
+def _stamp() -> str:
+    return datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None).isoformat() + "Z"
 
 
 def raw_export(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None,
                include_details: bool = False) -> DataFrame:
     """One JSON bundle per athlete, written as JSON lines to an export folder."""
     c = _ctx(spark, tables_dir)
-    b = _bundles(c, start, end or c.as_of, include_details)
+    b = exports.export_bundles(_written_archive(c), c.table("athletes"), start, end or c.as_of, include_details, _stamp())
     out = c.store.write("raw_export_bundles", b)
     out.select("bundle").write.mode("errorifexists").text(f"{c.store.root}/exports/raw-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     return out.select("athlete_id", "bundle")
@@ -645,7 +667,7 @@ def raw_export(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=Non
 def export_stats(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None,
                  include_details: bool = False) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return exports.export_stats(_bundles(c, start, end or c.as_of, include_details))
+    return exports.export_stats(_written_archive(c), c.table("athletes"), start, end or c.as_of, include_details, _stamp())
 
 
 def export_bundle_shape(spark: SparkSession, tables_dir: str, start=EXPORT_START, end=None,
@@ -659,7 +681,8 @@ def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     seeded = c.store.write("raw_archive", exports.archive_backfill(_written_archive(c), c.table("activities"), c.now),
                            partition_by=["source"])
-    _save_activities(c, lambda saved: saved.withColumn("details_synced", F.lit(False)))
+    saved = c.store.read("activities")
+    c.store.write("activities", (c.table("activities") if saved is None else saved).withColumn("details_synced", F.lit(False)))
     ids = c.table("athletes").select("athlete_id").unionByName(c.table("payloads").select("athlete_id")).distinct()
     c.store.write("wellness_cursor", ids.select("athlete_id", F.lit(None).cast("date").alias("cursor")))
     return seeded

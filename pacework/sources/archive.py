@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,22 @@ ARCHIVE_KEY = ["athlete_id", "source", "entity_key"]
 ARCHIVE_COLUMNS = ["athlete_id", "source", "entity_key", "ref_date", "fetched_at", "payload"]
 
 
-def raw_archive(payloads: DataFrame) -> DataFrame:
+def raw_archive(payloads: DataFrame, settle: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Keep the newest ok fetch by (fetched_at, seq) for every archive key.
 
     Failed, rejected and empty fetches are dropped before the choice, so they
     never erase an earlier payload.  The result does not depend on row order
     and replaying the same fetches changes nothing.
+
+    Most entities are fetched once.  Those fetched again are found on the key
+    columns alone, and only their payloads are shuffled and ranked.  ``settle``
+    may write that list, so that Spark knows its size and can send it to the
+    payloads instead of shuffling both.
     """
-    ok = usable_fetches(payloads).select(*ARCHIVE_COLUMNS, "seq")
-    return latest_per_key(ok, ARCHIVE_KEY).select(*ARCHIVE_COLUMNS)
+    again = settle(payloads.groupBy(*ARCHIVE_KEY).count().filter(F.col("count") > 1).select(*ARCHIVE_KEY))
+    once = usable_fetches(payloads.join(again, ARCHIVE_KEY, "left_anti")).select(*ARCHIVE_COLUMNS)
+    ranked = usable_fetches(payloads.join(again, ARCHIVE_KEY, "left_semi")).select(*ARCHIVE_COLUMNS, "seq")
+    return once.unionByName(latest_per_key(ranked, ARCHIVE_KEY).select(*ARCHIVE_COLUMNS))
 
 
 def merge_into_archive(archive: DataFrame, fetches: DataFrame) -> DataFrame:

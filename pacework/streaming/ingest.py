@@ -1,29 +1,64 @@
 """Continuous ingest: payload files land, micro-batches keep the tables current.
 
 Each stream reads landed envelope files with the declared schema and hands
-every micro-batch to ``foreachBatch``.  Progress lives in a checkpoint in
-shared storage, so a stopped stream resumes where it left off.  A batch
-writes its tables as versions named by its batch id: a batch replayed after
-a failure rewrites the same version from the same predecessor, so nothing
-is applied twice.  Arrival order never matters because every merge keeps the
-newest (fetched_at, seq) per key.
+every micro-batch to ``foreachBatch``.  A fetch is about one entity: an
+activity, a day of an athlete or an athlete's current state, and no row of a
+typed table depends on the fetches of two.  A batch therefore appends its
+fetches to a log, takes the whole history of the entities it touches from there,
+rebuilds their rows with the operators of the batch jobs and replaces them.
+Log and tables are split into the same parts by entity, so a batch reads and
+writes only the parts that it touches.
+
+Arrival order never matters, as rows are built from all fetches of an entity.
+Progress lives in a checkpoint in shared storage, so a stopped stream resumes
+where it left off, and versions are named by batch: one replayed after a failure
+starts from the same predecessor, so nothing is applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacework.operators import current_state, daily
-from pacework.operators.details import detail_batch
-from pacework.operators.samples import SAMPLE_COLUMNS, replace_children
+from pacework.operators.activities import upsert_activities, usable_summaries
+from pacework.operators.details import DETAIL_SOURCES, apply_outcomes, detail_batch
+from pacework.operators.samples import SAMPLE_COLUMNS
 from pacework.plans.context import JobContext
-from pacework.sources.archive import ARCHIVE_COLUMNS, ARCHIVE_KEY
-from pacework.sources.envelope import ENVELOPE, latest_per_key, successful_fetches, usable_fetches
+from pacework.sources.archive import ARCHIVE_COLUMNS, raw_archive
+from pacework.sources.envelope import ACTIVITY_SOURCES, ENVELOPE
 
 WELLNESS_SOURCES = ("user_summary", "hrv", "sleep")
-DETAIL_SOURCES = ("activity_details", "activity_splits")
-FETCH_STATE_KEY = ["athlete_id", "source", "entity_key"]
+FETCH = list(ENVELOPE.fieldNames())
+#: Version that holds the stored tables a stream starts from; it sorts before those of batches.
+SEED = "a"
+
+# The entity of a row, as SQL over the columns of a fetch or a typed table.
+FETCHED = (f"coalesce('activity/' || if(source IN {ACTIVITY_SOURCES}, try_cast(entity_key AS bigint), NULL), "
+           "athlete_id || '/' || entity_key)")
+ACTIVITY = "'activity/' || activity_id"
+DAY = "athlete_id || '/' || date"
+STATE = "athlete_id || '/latest'"
+
+#: Every typed table with its entity and the name its row count is reported under.
+TABLES = {
+    "raw_archive": (FETCHED, "raw_archive"),
+    "activities": (ACTIVITY, "activities"),
+    "activity_samples": (ACTIVITY, "sample_ingest"),
+    "activity_laps": (ACTIVITY, "lap_ingest"),
+    "swim_intervals": (ACTIVITY, "swim_interval_ingest"),
+    "swim_lengths": (ACTIVITY, "swim_length_ingest"),
+    "power_curve": (ACTIVITY, "power_curve_ingest"),
+    "detail_outcome": (ACTIVITY, "detail_outcome"),
+    "daily_wellness": (DAY, "wellness_ingest"),
+    "training_status": (DAY, "training_status_ingest"),
+    "training_readiness": (DAY, "readiness_ingest"),
+    "biometrics": (STATE, "biometrics_ingest"),
+    "hr_zone_config": (STATE, "hr_zone_ingest"),
+}
 
 
 def _version(batch_id: int) -> str:
@@ -39,169 +74,128 @@ def landed_stream(spark: SparkSession, landing_dir: str, glob: str = "payloads*.
     return r.parquet(landing_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-
+@dataclass
+class Touched:
+    """What a batch rebuilds: all fetches of the entities it touches, and their rows in the stored tables."""
 
-def _merge_latest(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
-    both = new if old is None else old.select(*new.columns).unionByName(new)
-    return latest_per_key(both, keys)
+    fetches: DataFrame
+    stored: dict[str, DataFrame]
+    materialize: Callable[[DataFrame], DataFrame]
 
 
 class StreamJob:
-    """Shared wiring: context, stream name, checkpoint and landing folder."""
+    """One stream: its log, its tables, the stored tables it starts from and its checkpoint.
+
+    ``parts`` is fixed by the first batch; a part should hold no more than a few GB.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, name: str, landing_dir: str | None = None,
-                 files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str, landing_dir: str | None, files_per_batch: int | None,
+                 parts: int, starts_from: tuple[str, ...] = (), sources: tuple[str, ...] | None = None):
         self.c = JobContext(spark, tables_dir)
-        self.name = name
-        self.landing = landing_dir or tables_dir
-        self.files_per_batch = files_per_batch
-        self.checkpoint = f"{self.c.store.root}/streams/{name}/_checkpoint"
+        self.name, self.parts, self.starts_from, self.sources = name, parts, starts_from, sources
+        self.landing, self.files_per_batch = landing_dir or tables_dir, files_per_batch
 
     def table(self, t: str) -> str:
         return f"{self.name}__{t}"
 
-    def run(self, handler) -> None:
-        _run(landed_stream(self.c.spark, self.landing, files_per_batch=self.files_per_batch), handler, self.checkpoint)
+    def read(self, t: str) -> DataFrame | None:
+        return self.c.store.read(self.table(t))
+
+    def run(self, build: Callable[[Touched], dict[str, DataFrame]]) -> None:
+        """Take in everything that has landed; ``build`` makes the rows of each table anew."""
+        store = self.c.store
+        for t in self.starts_from:
+            if not store.versions(self.table(t)):
+                stored = self.c.table(t)
+                store.change(self.table(t), TABLES[t][0], stored.limit(0).select("activity_id"), lambda _, rows=stored: rows, version=SEED, parts=self.parts)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            v = _version(batch_id)
+            fetches = batch.select(*FETCH).withColumn("entity", F.expr(FETCHED))
+            if self.sources:
+                fetches = fetches.filter(F.col("source").isin(*self.sources))
+            parts = store.append(self.table("fetch_log"), "entity", fetches.dropDuplicates(), v, self.parts)
+            if not parts:
+                return
+            new = store.appended(self.table("fetch_log"), parts, SEED, v)
+            entities = store.write(self.table("touched"), new.select("entity").distinct(), version=v)
+            history = store.appended(self.table("fetch_log"), parts, v, v).join(entities, "entity", "left_semi")
+            history = store.write(self.table("history"), history.select(*FETCH).dropDuplicates(), ["source"], version=v)
+            stored = {t: store.read(self.table(t), _version(0), parts).withColumn("entity", F.expr(TABLES[t][0])).join(
+                entities, "entity", "left_semi").drop("entity") for t in self.starts_from}
+            rebuilt = build(Touched(history, stored, lambda df: store.write(self.table("decoded"), df, version=v)))
+            for t, rows in rebuilt.items():
+                store.replace(self.table(t), TABLES[t][0], rows, entities, version=v, parts=self.parts)
+            run = self.c.spark.createDataFrame([(batch_id, "stream", "ok", f"entities={entities.count()},parts={len(parts)}")],
+                                               "run_id long, trigger string, status string, stats string")
+            store.append(self.table("runs"), "run_id", run.withColumn("started_at", F.lit(self.c.now).cast("timestamp_ntz")), v, 1)
+
+        stream = landed_stream(self.c.spark, self.landing, files_per_batch=self.files_per_batch)
+        stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/streams/{self.name}/_checkpoint").trigger(
+            availableNow=True).start().awaitTermination()
 
 
 def streaming_raw_archive(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, parts: int = 8) -> DataFrame:
     """Raw archive kept current from the landed stream."""
-    j = StreamJob(spark, tables_dir, "raw_archive", landing_dir, files_per_batch)
-    name = j.table("archive")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        v = _version(batch_id)
-        old = j.c.store.read_before(name, v)
-        ok = usable_fetches(batch).select(*ARCHIVE_COLUMNS, "seq")
-        j.c.store.write_version(name, _merge_latest(old, ok, ARCHIVE_KEY), v, partition_by=["source"])
-
-    j.run(handle)
-    out = j.c.store.read(name)
-    return out.select(*ARCHIVE_COLUMNS) if out is not None else spark.createDataFrame([], "athlete_id long, source string, entity_key string, ref_date date, fetched_at timestamp_ntz, payload string")
+    j = StreamJob(spark, tables_dir, "raw_archive", landing_dir, files_per_batch, parts)
+    j.run(lambda touched: {"raw_archive": raw_archive(touched.fetches)})
+    out = j.read("raw_archive")
+    return (raw_archive(spark.createDataFrame([], ENVELOPE)) if out is None else out).select(*ARCHIVE_COLUMNS)
 
 
 def streaming_wellness_upsert(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, parts: int = 8) -> DataFrame:
     """Daily wellness kept current; each source's newest successful fetch wins."""
-    j = StreamJob(spark, tables_dir, "wellness", landing_dir, files_per_batch)
-    state_name, table_name = j.table("fetches"), j.table("daily_wellness")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        v = _version(batch_id)
-        fresh = successful_fetches(batch, WELLNESS_SOURCES).select(
-            "athlete_id", "source", "entity_key", "ref_date", "fetched_at", "seq", "payload", "error")
-        state = j.c.store.write_version(state_name, _merge_latest(j.c.store.read_before(state_name, v), fresh,
-                                                                  FETCH_STATE_KEY), v)
-        touched = fresh.select("athlete_id", "entity_key").distinct()
-        rows = daily.wellness_rows(state.join(touched, ["athlete_id", "entity_key"], "left_semi"))
-        j.c.store.write_version(table_name, daily.wellness_upsert(j.c.store.read_before(table_name, v), rows), v)
-
-    j.run(handle)
-    out = j.c.store.read(table_name)
-    return out if out is not None else daily.wellness_rows(spark.createDataFrame([], ENVELOPE))
+    j = StreamJob(spark, tables_dir, "wellness", landing_dir, files_per_batch, parts, sources=WELLNESS_SOURCES)
+    j.run(lambda touched: {"daily_wellness": daily.wellness_rows(touched.fetches)})
+    out = j.read("daily_wellness")
+    return daily.wellness_rows(spark.createDataFrame([], ENVELOPE)) if out is None else out
 
 
 def streaming_detail_ingest(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, parts: int = 8) -> DataFrame:
     """Stored samples replaced, activity by activity, as detail payloads land."""
-    j = StreamJob(spark, tables_dir, "details", landing_dir, files_per_batch)
-    state_name, table_name = j.table("fetches"), j.table("activity_samples")
-    activities = j.c.table("activities")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        v = _version(batch_id)
-        fresh = successful_fetches(batch, DETAIL_SOURCES).select(
-            "athlete_id", "source", "entity_key", "ref_date", "fetched_at", "seq", "payload", "error")
-        state = j.c.store.write_version(state_name, _merge_latest(j.c.store.read_before(state_name, v), fresh,
-                                                                  FETCH_STATE_KEY), v)
-        touched = fresh.select("athlete_id", "entity_key").distinct()
-        current = j.c.store.read_before(table_name, v)
-        if current is None:
-            current = j.c.table("activity_samples")
-        else:  # touched activities start again from their stored samples, as an unusable newest fetch leaves those
-            ids = touched.select(F.col("entity_key").try_cast("long").alias("activity_id")).distinct()
-            stored = j.c.table("activity_samples").join(ids, "activity_id", "left_semi")
-            current = replace_children(current.select(*SAMPLE_COLUMNS), stored.select(*SAMPLE_COLUMNS), ids)
-        b = detail_batch(state.join(touched, ["athlete_id", "entity_key"], "left_semi"), activities,
-                         current.select(*SAMPLE_COLUMNS))
-        j.c.store.write_version(table_name, b.samples.select(*SAMPLE_COLUMNS), v)
-
-    j.run(handle)
-    out = j.c.store.read(table_name)
-    return (out if out is not None else j.c.table("activity_samples")).select(*SAMPLE_COLUMNS)
+    j = StreamJob(spark, tables_dir, "details", landing_dir, files_per_batch, parts, ("activities", "activity_samples"), DETAIL_SOURCES)
+
+    def build(touched: Touched) -> dict[str, DataFrame]:
+        b = detail_batch(touched.fetches, touched.stored["activities"], touched.stored["activity_samples"])
+        return {"activity_samples": b.samples.select(*SAMPLE_COLUMNS)}
+
+    j.run(build)
+    return j.read("activity_samples").select(*SAMPLE_COLUMNS)
+
+
+def typed_tables(touched: Touched, now) -> dict[str, DataFrame]:
+    """Rows of all typed tables, from the fetches of some entities and their stored activities and samples."""
+    fetches = touched.fetches
+    activities = upsert_activities(touched.stored["activities"], usable_summaries(fetches), now)
+    b = detail_batch(fetches, activities, touched.stored["activity_samples"], materialize=touched.materialize)
+    return {
+        "raw_archive": raw_archive(fetches),
+        "activities": apply_outcomes(activities, b.outcome),
+        "activity_samples": b.samples.select(*SAMPLE_COLUMNS),
+        "activity_laps": b.laps,
+        "swim_intervals": b.intervals,
+        "swim_lengths": b.lengths,
+        "power_curve": b.curves,
+        "detail_outcome": b.outcome,
+        "daily_wellness": daily.wellness_rows(fetches),
+        "training_status": daily.training_status_rows(fetches).select(*daily.STATUS_COLUMNS),
+        "training_readiness": daily.readiness_rows(fetches),
+        "biometrics": current_state.biometric_rows(fetches),
+        "hr_zone_config": current_state.hr_zone_rows(fetches, now),
+    }
 
 
 def streaming_ingest(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, parts: int = 8) -> DataFrame:
     """Every typed table kept current from the landed stream; one run record per batch.
 
-    Each batch appends its distinct envelope rows to a fetch log (a version
-    per batch id) and rebuilds the typed tables from the log with the batch
-    jobs' operators, so the tables always equal the one-shot result over
-    everything landed so far.
+    The tables always equal the one-shot result over everything landed so far.
+    Returns each table with its row count.
     """
-    from pacework.plans import jobs  # the batch jobs' table builders
-
-    j = StreamJob(spark, tables_dir, "ingest", landing_dir, files_per_batch)
-    log_name = j.table("fetch_log")
-    tables = {}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        v = _version(batch_id)
-        old = j.c.store.read_before(log_name, v)
-        rows = batch.select(*ENVELOPE.fieldNames()).dropDuplicates()
-        log = rows if old is None else old.unionByName(rows).dropDuplicates()
-        log = j.c.store.write_version(log_name, log, v)
-        c = JobContext(spark, tables_dir, j.c.as_of, j.c.now)
-        c._cache["payloads"] = log
-        summaries = jobs.act.parse_summaries(log).filter(F.col("reject_reason").isNull()).drop("reject_reason")
-        acts = jobs.act.upsert_activities(c.table("activities"), summaries, c.now)
-        c._cache[("ingested", True)] = (acts, summaries)
-        b = detail_batch(log, acts, c.table("activity_samples"), materialize=lambda df: df.checkpoint())
-        built = {
-            "raw_archive": jobs._archive(c),
-            "activities": jobs.apply_outcomes(acts, b.outcome),
-            "activity_samples": b.samples.select(*SAMPLE_COLUMNS),
-            "activity_laps": b.laps,
-            "swim_intervals": b.intervals,
-            "swim_lengths": b.lengths,
-            "power_curve": b.curves,
-            "detail_outcome": b.outcome,
-            "daily_wellness": jobs._wellness(c),
-            "training_status": jobs._status(c).select(*daily.STATUS_COLUMNS),
-            "training_readiness": jobs._readiness(c),
-            "biometrics": jobs._biometrics(c),
-            "hr_zone_config": current_state.hr_zone_rows(log, c.now),
-        }
-        counts = []
-        for t, df in built.items():
-            w = j.c.store.write_version(j.table(t), df, v)
-            n = w.count()
-            tables[t] = n
-            counts.append((t, n))
-        run = spark.createDataFrame(
-            [(batch_id, "stream", "ok", ",".join(f"{t}={n}" for t, n in counts))],
-            "run_id long, trigger string, status string, stats string",
-        ).withColumn("started_at", F.lit(c.now).cast("timestamp_ntz"))
-        earlier = j.c.store.read_before(j.table("runs"), v)
-        j.c.store.write_version(j.table("runs"), run if earlier is None else earlier.unionByName(run), v)
-
-    j.run(handle)
-    names = ["raw_archive", "activities", "activity_samples", "activity_laps", "swim_intervals", "swim_lengths",
-             "power_curve", "detail_outcome", "daily_wellness", "training_status", "training_readiness",
-             "biometrics", "hr_zone_config"]
-    contract_names = {"activity_laps": "lap_ingest", "swim_intervals": "swim_interval_ingest",
-                      "swim_lengths": "swim_length_ingest", "power_curve": "power_curve_ingest",
-                      "daily_wellness": "wellness_ingest", "training_status": "training_status_ingest",
-                      "training_readiness": "readiness_ingest", "biometrics": "biometrics_ingest",
-                      "hr_zone_config": "hr_zone_ingest", "activity_samples": "sample_ingest"}
-    rows = []
-    for t in names:
-        df = j.c.store.read(j.table(t))
-        rows.append((contract_names.get(t, t), df.count() if df is not None else 0))
-    return spark.createDataFrame(rows, "table_name string, rows long")
+    j = StreamJob(spark, tables_dir, "ingest", landing_dir, files_per_batch, parts, ("activities", "activity_samples"))
+    j.run(lambda touched: typed_tables(touched, j.c.now))
+    tables = {name: j.read(t) for t, (_, name) in TABLES.items()}
+    return spark.createDataFrame([(name, 0 if df is None else df.count()) for name, df in tables.items()], "table_name string, rows long")
