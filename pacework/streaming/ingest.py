@@ -96,7 +96,7 @@ class StreamJob:
         self.landing, self.files_per_batch = landing_dir or tables_dir, files_per_batch
 
     def table(self, t: str) -> str:
-        return f"{self.name}__{t}"
+        return f"streams/{self.name}/{t}"
 
     def read(self, t: str) -> DataFrame | None:
         return self.c.store.read(self.table(t))
@@ -131,7 +131,7 @@ class StreamJob:
             store.append(self.table("runs"), "run_id", run.withColumn("started_at", F.lit(self.c.now).cast("timestamp_ntz")), v, 1)
 
         stream = landed_stream(self.c.spark, self.landing, files_per_batch=self.files_per_batch)
-        stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/streams/{self.name}/_checkpoint").trigger(
+        stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/streams/{self.name}/checkpoint").trigger(
             availableNow=True).start().awaitTermination()
 
 

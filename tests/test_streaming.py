@@ -72,12 +72,12 @@ def test_all_streamed_tables_equal_the_batch_result(spark, data_root, tmp_path):
     store = JobContext(spark, tables).store
     for name, want in ingest.typed_tables(whole, c.now).items():
         rows = rows_of_spark(want, want.columns)
-        assert rows_of_spark(store.read(f"ingest__{name}"), want.columns) == rows, name
+        assert rows_of_spark(store.read(f"streams/ingest/{name}"), want.columns) == rows, name
         assert counts[ingest.TABLES[name][1]] == len(rows), name
     for name, job in {"daily_wellness": jobs.wellness_ingest, "training_status": jobs.training_status_ingest, "training_readiness": jobs.readiness_ingest,
                       "biometrics": jobs.biometrics_ingest, "hr_zone_config": jobs.hr_zone_ingest, "raw_archive": jobs.raw_archive}.items():
         want = job(spark, src)
-        assert rows_of_spark(store.read(f"ingest__{name}"), want.columns) == rows_of_spark(want, want.columns), name
+        assert rows_of_spark(store.read(f"streams/ingest/{name}"), want.columns) == rows_of_spark(want, want.columns), name
 
 
 def test_a_change_leaves_other_parts_alone(spark, tmp_path):
