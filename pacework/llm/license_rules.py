@@ -172,11 +172,34 @@ _ITEM = re.compile(rb"^\s*(?:[-*+#/;%]+|\d+\.|\(?[a-z]\))\s")
 _WORK = re.compile(rb"^(?:[^\s]+\s+){0,6}?(?:is|are)\s+(?=(?:licensed|released|distributed|published|provided|made|available)\b)")
 #: Letters that ``<...>`` stands for at most.
 FEW = 200
+#: A choice between licences, as an expression of identifiers or in words, and a pointer to the licence file.
+_EXPRESSION = re.compile(rb"(SPDX-License-Identifier:)([^\n]*\s(?:OR|AND|WITH)\s[^\n]*)", re.IGNORECASE)
+_EITHER = re.compile(rb"licensed\s+under\s+either(?:\s+of)?\s+(?:the\s+)?([^;:]{3,90}?)\s+or\s+(?:the\s+)?([^;:]{3,90}?)(?=[\s,(]+at\s+your|[.;]\s|[.;]?\s*$)", re.IGNORECASE)
+_SEE = re.compile(rb"(licen[cs]e|\d)(?:[\s,;:(\[-]|\xe2\x80[\x93\x94])+(?:please\s+)?see\s+(?:the\s+)?\S+(?:\s+file)?(?:\s+for\s+(?:more\s+|full\s+)?(?:details|information|terms))?[.)\]]*",
+                  re.IGNORECASE)
 
 
-def normalised(sentence: bytes) -> bytes:
-    """Lower-case letters, digits and plus signs; list and comment marks, blanks and punctuation go, and so does the work a notice names."""
-    return _DROP.sub(b"", _WORK.sub(b"", _ITEM.sub(b"", sentence.lower()).lstrip()))
+def _identifiers(found: re.Match) -> bytes:
+    """One line for every identifier of an expression, without exceptions."""
+    names = re.split(rb"\s+(?:OR|AND)\s+", re.sub(rb"\s+WITH\s+[^\s()]+", b"", found[2], flags=re.IGNORECASE), flags=re.IGNORECASE)
+    return b"\n".join(found[1] + b" " + name for name in names)
+
+
+def one_licence_a_sentence(text: bytes) -> bytes:
+    """``text`` with choices between licences spelled out, and without pointers to a licence file that follow a licence's name."""
+    if b"icen" not in text and b"ICEN" not in text:
+        return text
+    text = _EITHER.sub(rb"Licensed under \1\nLicensed under \2\n", _EXPRESSION.sub(_identifiers, text))
+    return _SEE.sub(rb"\1.\n", text)
+
+
+def normalised(sentence: bytes, opens: bool = True) -> bytes:
+    """Lower-case letters, digits and plus signs; list and comment marks, blanks and punctuation go.
+
+    So does the work that a notice names, where the line ``opens`` a sentence.
+    """
+    line = _ITEM.sub(b"", sentence.lower()).lstrip()
+    return _DROP.sub(b"", _WORK.sub(b"", line) if opens else line)
 
 
 def license_scan(docs: DataFrame, sentences: dict[str, str | tuple[str, ...]] = SENTENCES, rules=RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,11 +232,11 @@ def license_scan(docs: DataFrame, sentences: dict[str, str | tuple[str, ...]] =
         at = bisect_left(ordered, line)
         return at < len(ordered) and ordered[at].startswith(line) or line.startswith(heads) or any(head.startswith(line) for head in heads)
 
-    def sentence(pieces: list[bytes], at: int) -> tuple[str | None, int]:
+    def sentence(pieces: list[tuple[bytes, bytes]], at: int) -> tuple[str | None, int]:
         """The longest known sentence that starts with a piece, and its number of pieces."""
         line, best = b"", (None, 1)
         for size in range(1, len(pieces) - at + 1):
-            line += pieces[at + size - 1]
+            line += pieces[at + size - 1][size > 1]
             if not line or len(line) > longest or not begins(line):
                 break
             name = exact.get(line) or next((name for head, form, name in open_ended if line.startswith(head) and form.fullmatch(line)), None)
@@ -224,7 +247,8 @@ def license_scan(docs: DataFrame, sentences: dict[str, str | tuple[str, ...]] =
         return best
 
     def known(text: bytes | None) -> tuple[int, list[str]]:
-        pieces = [normalised(p) if len(p) < 2 * longest + 50 else b"\0" for p in _END.split(text or b"") if p.strip()]
+        lines = [p if len(p) < 2 * longest + 50 else b"" for p in _END.split(one_licence_a_sentence(text or b"")) if p.strip()]
+        pieces = [(normalised(p), normalised(p, opens=False)) for p in lines]
         found, at, total = [], 0, 0
         while at < len(pieces):
             name, size = sentence(pieces, at)

@@ -1,11 +1,12 @@
 """Chats, token files, licences, vectors and toxicity on small invented rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
-from pacework.llm.license_rules import SENTENCES, license_scan
+from pacework.llm.license_rules import NAMES, SENTENCES, license_scan
 from pacework.llm.permutation_index import nearest
 from pacework.llm.reply_trees import conversations, format_turns, read_turns, unescape
 from pacework.llm.token_files import documents_in
@@ -84,6 +85,43 @@ def test_licenses(spark):
     assert license_scan(df.limit(0)).count() == 0
 
 
+def test_usual_notices_of_files_and_readmes(spark):
+    header = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+    both = ["Apache-2.0", "MIT"]
+    texts = {header: ["Apache-2.0"], "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+             "This project is licensed under the MIT License - see the\n[LICENSE](LICENSE) file for details.": ["MIT"], "Released under the MIT License (see LICENSE).": ["MIT"],
+             "// SPDX-License-Identifier: MIT OR Apache-2.0": both, "/* SPDX-License-Identifier: (MIT AND Apache-2.0 WITH LLVM-exception) */": both,
+             "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": both,
+             "Licensed under either of Apache License, Version\n2.0 or MIT license at your option.": both, "Licensed under either of us or them at your option.": []}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in license_scan(df).collect()} == dict(enumerate(texts.values()))
+
+
+def test_notices_against_a_full_text_search(spark):
+    letters = lambda text: "".join(c for c in text.lower() if c.isalnum() or c == "+")
+    rng = random.Random(4)
+    notices = {f"Licensed under the {names[0]}": licence for licence, names in NAMES.items()}
+    texts = []
+    for _ in range(300):
+        parts = rng.sample(["Our club rows at dawn.", "Nobody is licensed to drive here.", "See the map.", "A license is a paper."], 2) + [f"{n}." for n in rng.sample(sorted(notices), rng.randint(0, 2))]
+        rng.shuffle(parts)
+        texts.append("".join(w + rng.choice("    \n") for w in " ".join(parts).split()))
+    want = [sorted({licence for notice, licence in notices.items() if letters(notice) in map(letters, re.split(r"\.\s", t))}) for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sum(map(bool, want)) > 100
+    assert {r.doc_id: r.licenses for r in license_scan(df).collect()} == dict(enumerate(want))
+
+
 def test_common_licenses_and_notices(spark):
     bsd = "\n".join(["Copyright (c) 2001, Example Club.", "All rights reserved.", "", SENTENCES["bsd-grant"], "1. " + SENTENCES["bsd-source"] + ".", "2. " + SENTENCES["bsd-binary"] + ".",
                      "3. Neither the name of the Example Club nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."])
