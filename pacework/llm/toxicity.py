@@ -59,36 +59,44 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(self.margin(text), -30, 30))))
 
 
-def _vocabulary(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Words whose frequencies in the two kinds differ most, in standard errors."""
-    words, inverse = np.unique(np.concatenate([*positive, *unlabelled]), return_inverse=True)
-    split = sum(map(len, positive))
-    p, u = (np.bincount(part, minlength=len(words)) for part in (inverse[:split], inverse[split:]))
-    both = (p + u + 1) / (len(positive) + len(unlabelled) + 2)
-    error = np.sqrt(both * (1 - both) * (1 / len(positive) + 1 / len(unlabelled)))
-    gap = (p / len(positive) - u / len(unlabelled)) / error
-    gap[p < COMMON * len(positive)] = 0
-    best = np.argsort(-gap, kind="stable")[:VOCABULARY]
-    return np.sort(words[best[gap[best] >= DISTINCT]])
-
-
-def _presence(rows: list[np.ndarray], words: np.ndarray) -> np.ndarray:
-    table = np.zeros((len(rows), len(words)), "f4")
-    for line, found in zip(table, rows, strict=True):
-        line[np.isin(words, found, assume_unique=True)] = 1
-    return table
-
-
-def learn(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.05, sparse: float = 1e-3) -> Classifier:
+def _vocabulary(rows: DataFrame, positives: int, unlabelled: int) -> np.ndarray:
+    """Words whose frequencies in the two kinds differ most, in standard errors; at most :data:`VOCABULARY`.
+
+    ``rows`` holds the ``kind`` of each text, 1 for positives, and its ``words``.
+    """
+    def count(batches):
+        for batch in batches:
+            kinds = np.repeat(batch.column(0).to_numpy(), [len(w) // 8 for w in batch.column(1).to_pylist()])
+            words, inverse = np.unique(np.frombuffer(b"".join(batch.column(1).to_pylist()), "i8"), return_inverse=True)
+            p, u = (np.bincount(inverse[kinds == kind], minlength=len(words)) for kind in (1, 0))
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(p), pa.array(u)], ["word", "p", "u"])
+
+    counts = rows.mapInArrow(count, "word long, p long, u long").groupBy("word").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
+    both = (F.col("p") + F.col("u") + 1) / (positives + unlabelled + 2)
+    gap = (F.col("p") / positives - F.col("u") / unlabelled) / F.sqrt(both * (1 - both) * (1 / positives + 1 / unlabelled))
+    best = counts.filter(F.col("p") >= COMMON * positives).withColumn("gap", gap).filter(F.col("gap") >= DISTINCT)
+    return np.sort(np.array([w for w, in best.orderBy(F.desc("gap"), "word").select("word").limit(VOCABULARY).collect()], "i8").view("u8"))
+
+
+def _presence(rows: DataFrame, words: np.ndarray) -> list[np.ndarray]:
+    """Which of ``words`` each unlabelled and each positive text has: two tables of zeros and ones."""
+    def look(batches):
+        for batch in batches:
+            found = [np.packbits(np.isin(words, np.frombuffer(w, "u8"), assume_unique=True)).tobytes() for w in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["kind", "bits"])
+
+    lines = rows.mapInArrow(look, "kind int, bits binary").orderBy("kind", "bits").collect()  # a few bytes for each of a bounded number of texts
+    return [np.array([np.unpackbits(np.frombuffer(bits, "u1"), count=len(words)) for k, bits in lines if k == kind], "f4").reshape(-1, len(words)) for kind in (0, 1)]
+
+
+def learn(words: np.ndarray, p: np.ndarray, u: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, sparse: float = 1e-3) -> Classifier:
     """Minimise the non-negative positive-unlabelled risk of the sigmoid loss.
 
+    ``p`` and ``u`` tell which ``words`` the positive and the unlabelled texts have.
+
     Plain full-batch steps with momentum estimates; ``sparse`` pulls weights
     that carry little to zero, so long texts do not add up noise.
     """
-    if not positive or not unlabelled:
-        return Classifier(np.zeros(0, "u8"), np.zeros(0), float(np.log(prior / (1 - prior))))
-    words = _vocabulary(positive, unlabelled)
-    p, u = _presence(positive, words), _presence(unlabelled, words)
     weights, bias = np.zeros(len(words), "f4"), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -118,7 +126,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit the classifier on at most :data:`POSITIVES` toxic and :data:`UNLABELLED` other texts.
 
     Only rows outside the held-out fifth count.  The class prior is the share
-    of toxic rows among the labelled ones.
+    of toxic rows among the labelled ones.  The words of the texts stay with the
+    executors; the driver only gets which of the telling words each text has.
+
+    Rows without an id are not learned from.  Rows that share one count as often
+    as they occur, toxic if one of their labels is.  Without toxic or without
+    other texts every score is the class prior.
     """
     known = labels.filter(~_held_out(id_col) & F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("__toxic"))
     toxic, total = known.agg(F.coalesce(F.sum((F.col("__toxic") == 1).cast("long")), F.lit(0)), F.count("*")).first()
@@ -131,13 +144,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             rows = [word_hashes(t).tobytes() for t in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["kind", "words"])
 
-    # Both kinds are bounded, so their ids may go to every executor and their words to the driver.
-    rows = (docs.select(id_col, F.col(text_col).cast("string").alias("__text")).join(F.broadcast(chosen), id_col)
-            .select("__kind", "__text").mapInArrow(features, "kind int, words binary").orderBy("kind", "words").toLocalIterator())
-    kinds: tuple[list, list] = ([], [])
-    for kind, found in rows:
-        kinds[kind].append(np.frombuffer(found, "u8"))
-    return learn(kinds[1], kinds[0], prior=min(0.5, max(1e-3, toxic / max(1, total))))
+    # Both kinds are bounded, so their ids may go to every executor.
+    rows = written(docs.select(id_col, F.col(text_col).cast("string").alias("__text")).join(F.broadcast(chosen), id_col)
+                   .select("__kind", "__text").mapInArrow(features, "kind int, words binary"))
+    prior = min(0.5, max(1e-3, toxic / max(1, total)))
+    sizes = {r.kind: r["count"] for r in rows.groupBy("kind").count().collect()}
+    if len(sizes) < 2:
+        return Classifier(np.zeros(0, "u8"), np.zeros(0), float(np.log(prior / (1 - prior))))
+    words = _vocabulary(rows, sizes[1], sizes[0])
+    unlabelled, positive = _presence(rows, words)
+    return learn(words, positive, unlabelled, prior)
 
 
 def toxicity(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
