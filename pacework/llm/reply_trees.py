@@ -54,22 +54,28 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def _paths(nodes: DataFrame) -> DataFrame:
-    """``conv, leaf, node, height`` for every node between a leaf and its root.
+def _root_scores(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Sum and number of the scores from every node up to its root, and the jumps up the tree that led there.
 
-    Each round joins the paths so far to pointers twice as long as before, so
-    the number of rounds is the logarithm of the longest path.
+    Each round joins the table to itself and doubles the length of the jumps,
+    so the number of rounds is the logarithm of the longest path.
     """
-    up = nodes.filter("parent IS NOT NULL").select("conv", "node", F.col("parent").alias("above"))
-    leaves = nodes.select("conv", "node").join(up.select("conv", F.col("above").alias("node")).distinct(), ["conv", "node"], "left_anti")
-    paths, step = written(leaves.select("conv", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("height"))), 1
-    up = written(up)
-    while not up.isEmpty():
-        more = paths.join(up, ["conv", "node"]).select("conv", "leaf", F.col("above").alias("node"), (F.col("height") + step).alias("height"))
-        paths = written(paths.unionAll(more))
-        further = up.select("conv", F.col("node").alias("above"), F.col("above").alias("top"))
-        up = written(up.join(further, ["conv", "above"]).select("conv", "node", F.col("top").alias("above")))
-        step *= 2
+    sums, jumps = written(nodes.select("conv", "node", F.col("parent").alias("above"), "score", F.lit(1).cast("long").alias("n"))), []
+    while not (climbing := sums.filter("above IS NOT NULL")).isEmpty():
+        jumps.append(climbing.select("conv", "node", "above"))
+        rest = sums.select("conv", F.col("node").alias("above"), F.col("above").alias("top"), F.col("score").alias("more"), F.col("n").alias("steps"))
+        sums = written(climbing.join(rest, ["conv", "above"])
+                       .select("conv", "node", F.col("top").alias("above"), (F.col("score") + F.col("more")).alias("score"), (F.col("n") + F.col("steps")).alias("n"))
+                       .unionAll(sums.filter("above IS NULL")))
+    return sums, jumps
+
+
+def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """All columns of ``leaves``, ``node`` and ``height`` for every node between a leaf and its root."""
+    paths = written(leaves.withColumn("node", F.col("leaf")).withColumn("height", F.lit(0).cast("long")))
+    for double, jump in enumerate(jumps):
+        higher = paths.join(jump, ["conv", "node"]).withColumn("node", F.col("above")).withColumn("height", F.col("height") + (1 << double))
+        paths = written(paths.unionByName(higher.drop("above")))
     return paths
 
 
@@ -96,14 +102,15 @@ def conversations(messages: DataFrame, branches: int = 1, learned: str = "assist
             .select(F.coalesce("conv", F.lit(-(1 << 63))).alias("key"), "conv", "node", "m.*"))
     rows = written(rows)
     known = rows.select(F.col("key"), F.col("node").alias("parent"), F.lit(True).alias("found"))
-    nodes = (rows.select("key", "node", F.when(F.col("parent") < F.col("node"), F.col("parent")).alias("parent")).join(known, ["key", "parent"], "left")
-             .select(F.col("key").alias("conv"), "node", F.when(F.col("found"), F.col("parent")).alias("parent")))
-    paths = _paths(nodes)
-    best = Window.partitionBy("conv").orderBy(F.desc("score"), "leaf")
-    scored = rows.select(F.col("key").alias("conv"), "node", "score")
-    chosen = (paths.join(scored, ["conv", "node"]).groupBy("conv", "leaf").agg(F.avg("score").alias("score"))
+    nodes = written(rows.select("key", "node", "score", F.when(F.col("parent") < F.col("node"), F.col("parent")).alias("parent")).join(known, ["key", "parent"], "left")
+                    .select(F.col("key").alias("conv"), "node", "score", F.when(F.col("found"), F.col("parent")).alias("parent")))
+    sums, jumps = _root_scores(nodes)
+    replied = nodes.filter("parent IS NOT NULL").select("conv", F.col("parent").alias("node")).distinct()
+    best = Window.partitionBy("conv").orderBy(F.desc("branch_score"), "leaf")
+    # Leaves are chosen before paths are listed: all paths of a tree can hold far more rows than the tree.
+    chosen = (sums.join(replied, ["conv", "node"], "left_anti").select("conv", F.col("node").alias("leaf"), (F.col("score") / F.col("n")).alias("branch_score"))
               .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= branches))
-    turns = (paths.join(chosen, ["conv", "leaf"]).withColumnsRenamed({"conv": "key", "score": "branch_score"}).join(rows, ["key", "node"])
+    turns = (_paths(chosen, jumps).withColumnRenamed("conv", "key").join(rows, ["key", "node"])
              .groupBy("conv", "leaf", "rank", "branch_score")
              .agg(F.sort_array(F.collect_list(F.struct((-F.col("height")).alias("order"), "role", "text"))).alias("turns")))
 
