@@ -9,13 +9,26 @@ stood and how many there were.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Bytes searched at once; a multiple of every token width.
 BLOCK = 4 << 20
+#: Largest file that is read as one value; tasks read larger ones in ranges of about this size.
+WHOLE = 128 << 20
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """A file by the path that Spark gives it, for reading anywhere in it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path[5:].lstrip("/"))
+    system, name = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return system.open_input_file(name)
 
 
 def documents_in(spark: SparkSession, path: str, separator: int, width: int = 2, block: int = BLOCK) -> DataFrame:
@@ -27,27 +40,40 @@ def documents_in(spark: SparkSession, path: str, separator: int, width: int = 2,
     the last separator of a file.
 
     Two separators in a row hold an empty document.  Empty files have no
-    documents, and bytes after the last whole token are ignored.  One task
-    reads a file, so files may have at most the 2 GB that Spark loads as one
-    value.
+    documents, and bytes after the last whole token are ignored.  Files over
+    :data:`WHOLE` bytes are only listed by Spark; tasks read their own ranges
+    of them through Arrow, which must know the file system.
     """
     if block % width:
         raise ValueError("block must be a multiple of width")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    blocks = (files.filter(f"length >= {width}")
-              .select(F.col("path").alias("file"), F.col("content"), F.floor(F.col("length") / width).alias("total"),
-                      F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block))).alias("block"))
-              .select("file", "block", "total", F.substring("content", F.col("block").cast("int") * block + 1, F.lit(block)).alias("bytes")))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).filter(f"length >= {width}")
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block))).alias("block")
+    place = [F.col("path").alias("file"), F.floor(F.col("length") / width).alias("total"), number]
+    schema = "file string, block long, total long, ends array<long>"
 
-    def search(batches):
+    def search(batches, read):
         for batch in batches:
             ends = []
-            for number, data in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for row in batch.to_pylist():
+                data = read(row)
                 ids = np.frombuffer(data, f"<u{width}", len(data) // width)
-                ends.append(np.flatnonzero(ids == separator) + number * (block // width))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), pa.array(ends, pa.list_(pa.int64()))], ["file", "block", "total", "ends"])
+                ends.append(np.flatnonzero(ids == separator) + row["block"] * (block // width))
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("file", "block", "total")), pa.array(ends, pa.list_(pa.int64()))], ["file", "block", "total", "ends"])
+
+    def search_range(batches):
+        def read(row):
+            with _opened(row["file"]) as file:
+                return file.read_at(block, row["block"] * block)
+        return search(batches, read)
 
-    found = blocks.mapInArrow(search, "file string, block long, total long, ends array<long>")
+    found = (files.filter(F.col("length") <= WHOLE).select("content", *place)
+             .select("file", "block", "total", F.substring("content", F.col("block").cast("int") * block + 1, F.lit(block)).alias("bytes"))
+             .mapInArrow(lambda batches: search(batches, lambda row: row["bytes"]), schema))
+    large = files.filter(F.col("length") > WHOLE).select("path", "length")
+    size = large.agg(F.sum("length")).first()[0]
+    if size:
+        ranges = large.select(*place).repartition(-(-size // WHOLE), "file", "block")
+        found = found.unionAll(ranges.mapInArrow(search_range, schema))
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.withColumns({

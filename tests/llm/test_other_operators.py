@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from pacework.llm import token_files
 from pacework.llm.license_rules import NAMES, SENTENCES, license_scan
 from pacework.llm.permutation_index import nearest
 from pacework.llm.reply_trees import conversations, format_turns, read_turns, unescape
@@ -52,8 +53,21 @@ def test_reply_trees_against_recursion(spark):
         assert got[key].rank == 1 + sum((-s, leaf) < (-score, key[1]) for (c, leaf), (_, s) in want.items() if c == key[0] and abs(s - score) > 1e-12 or c == key[0] and leaf < key[1] and abs(s - score) <= 1e-12)
 
 
-@pytest.mark.parametrize("width", [2, 4])
-def test_token_files_against_a_loop(spark, tmp_path, width):
+def test_only_chosen_paths_are_listed(spark):
+    """A chain with a side reply at every message: its paths hold the square of its rows."""
+    chain = [(1, 2 * i, 2 * i - 2 if i else None, "user", f"m{i}", 0.0) for i in range(150)]
+    sides = [(1, 2 * i + 1, 2 * i, "assistant", f"s{i}", float(i == 99)) for i in range(150)]
+    df = spark.createDataFrame(chain + sides, "conv_id long, node long, parent long, role string, text string, score double")
+    best = conversations(df, score_col="score").collect()
+    assert [(r.leaf, r.rank) for r in best] == [(199, 1)]
+    assert read_turns(best[0].formatted) == [("user", f"m{i}") for i in range(100)] + [("assistant", "s99")]
+    assert conversations(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("width", "whole"), [(2, 1 << 20), (4, 1 << 20), (2, 1500)])
+def test_token_files_against_a_loop(spark, tmp_path, width, whole, monkeypatch):
+    """Whole files and, where ``whole`` is small, ranges of them."""
+    monkeypatch.setattr(token_files, "WHOLE", whole)
     rng = np.random.default_rng(3)
     end, want = 50256, []
     for f in range(3):
