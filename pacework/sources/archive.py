@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacework.sources.envelope import latest_per_key, usable_fetches
@@ -44,17 +44,37 @@ def merge_into_archive(archive: DataFrame, fetches: DataFrame) -> DataFrame:
     return latest_per_key(both, ARCHIVE_KEY).select(*ARCHIVE_COLUMNS)
 
 
+_STRING, _NUMBER = r'"(?:[^"\\]++|\\.)*+"', r"-?[0-9][0-9.]*+(?:[eE][-+]?[0-9]++)?"
+
+
+def _plain_number(text: Column) -> Column:
+    """One spelling for each value of a JSON number: its digits without outer zeros, and a power of ten."""
+    text = F.upper(text)
+    mantissa = F.substring_index(text, "E", 1)
+    power = F.when(text.contains("E"), F.substring_index(text, "E", -1).try_cast("long")).otherwise(0)
+    decimals = F.when(mantissa.contains("."), F.length(mantissa) - F.instr(mantissa, ".")).otherwise(0)
+    digits = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
+    short = F.rtrim(digits, F.lit("0"))
+    scaled = F.concat(F.when(text.startswith("-"), "-").otherwise(""), short, F.lit("E"), (power - decimals + F.length(digits) - F.length(short)).cast("string"))
+    return F.when(short == "", "0").otherwise(F.coalesce(scaled, text))
+
+
 def payload_versions(payloads: DataFrame) -> DataFrame:
     """One row per distinct version of an entity's payload, in the order fetched.
 
     A fetch starts a version when its payload differs as JSON from the one
-    before: key order, blanks and spellings like 2.0 for 2 are no difference.
-    Payloads too large to parse as a value are compared as text.
+    before: key order, blanks and spellings like 2.0 or 2e0 for 2 are no
+    difference.  Payloads too large to parse as a value are compared as text.
     """
     ok = usable_fetches(payloads).select(*ARCHIVE_COLUMNS, "seq").distinct()
+    parsed = F.coalesce(F.to_json(F.try_parse_json("payload")), F.col("payload"))
     # Parsed values keep a trailing .0 of numbers with an exponent; strings pass through unchanged.
-    same = F.regexp_replace(F.to_json(F.try_parse_json("payload")), r'("(?:[^"\\]++|\\.)*+")|(?<=[0-9])\.0(?![0-9])', "$1")
-    ok = ok.withColumn("digest", F.sha2(F.coalesce(same, F.col("payload")), 256))
+    same = F.regexp_replace(parsed, rf"({_STRING})|(?<=[0-9])\.0(?![0-9])", "$1")
+    # Exponents are rare, so numbers are only taken apart for entities that have one in some payload.
+    numbers = F.filter(F.regexp_extract_all(parsed, F.lit(f"{_STRING}|({_NUMBER})"), F.lit(1)), lambda n: n != "")
+    apart = F.concat(F.regexp_replace(parsed, f"({_STRING})|{_NUMBER}", "$1#"), F.array_join(F.transform(numbers, _plain_number), ","))
+    scientific = F.max(F.col("payload").rlike("[0-9][eE][-+]?[0-9]")).over(Window.partitionBy(*ARCHIVE_KEY))
+    ok = ok.withColumn("scientific", scientific).withColumn("digest", F.sha2(F.when(F.col("scientific"), apart).otherwise(same), 256))
     order = Window.partitionBy(*ARCHIVE_KEY).orderBy("fetched_at", "seq", "payload")
     new = F.coalesce((F.col("digest") != F.lag("digest").over(order)).cast("int"), F.lit(1))
     fetches = ok.withColumn("new", new).withColumn("version", F.sum("new").over(order).cast("int"))

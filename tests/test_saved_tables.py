@@ -128,3 +128,11 @@ def test_swims_that_cannot_be_keyed(spark):
     lap = '{"lapDTOs": [{"lapIndex": %s, "numberOfActiveLengths": %d, "distance": 25, "lengthDTOs": [{"lengthIndex": %s}]}]}'
     rows = [(i, 1, lap % x) for i, x in enumerate([(1, 1, 1), ("null", 1, 1), (1, 1, "null"), (1, 0, "null")])]
     assert {r.activity_id for r in swim_failures(spark.createDataFrame(rows, "activity_id long, athlete_id long, payload string")).collect()} == {1, 2}
+
+
+def test_number_spelling_starts_no_version(spark):
+    versions = [['{"a": 1e20, "b": "1e2"}', '{"b": "1e2", "a": 100000000000000000000}', '{"a": 10.0E+19, "b": "1e2"}'], ['{"a": 1e20, "b": "100"}'],
+                ['[[1e2], [], -2.50]', '[[100.0],[],-25e-1]'], ['[[], [100], -2.5]'], ['[0.0, 1e-7]', '[0e5, 0.0000001]'], ['[0, 1e-8]']]
+    texts = [t for same in versions for t in same]
+    got = payload_versions(_payloads(spark, [(1, "hrv", "2024-01-02", d, t, None) for d, t in enumerate(texts, 1)])).orderBy("version").collect()
+    assert [(r.payload, r.fetches) for r in got] == [(same[0], len(same)) for same in versions]
