@@ -25,7 +25,7 @@ POSITIVES, UNLABELLED = 2_000, 6_000
 STEMS = (4, 5, 6)
 #: Words and stems the classifier looks at: in this share of the toxic texts at least, and more often than
 #: in the others by so many standard errors; so many at most.  Rarer words only tell copies of one text apart.
-COMMON, DISTINCT, VOCABULARY = 0.02, 5.0, 1_024
+COMMON, DISTINCT, VOCABULARY = 0.01, 5.0, 1_024
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
