@@ -64,13 +64,18 @@ def _written_archive(c: JobContext) -> DataFrame:
     return c._cache["written archive"]
 
 
+def _merged_archive(c: JobContext) -> DataFrame:
+    """The landed archive, and the saved entries that no landed payload has."""
+    archive, saved = _written_archive(c), c.store.read("raw_archive")
+    if saved is None:
+        return archive
+    return archive.unionByName(saved.select(*archive.columns).join(archive.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti"))
+
+
 def _save_archive(c: JobContext) -> DataFrame:
     """Merge the landed archive into the saved one; return the landed entries."""
-    archive = _written_archive(c)
-    saved, ids = c.store.read("raw_archive"), archive.select(*ARCHIVE_KEY)
-    merged = archive if saved is None else archive.unionByName(saved.select(*archive.columns).join(ids, ARCHIVE_KEY, "left_anti"))
-    c.store.write("raw_archive", merged, partition_by=["source"], sort_within=["athlete_id", "entity_key"])
-    return archive
+    c.store.write("raw_archive", _merged_archive(c), partition_by=["source"], sort_within=["athlete_id", "entity_key"])
+    return _written_archive(c)
 
 
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -676,10 +681,13 @@ def export_bundle_shape(spark: SparkSession, tables_dir: str, start=EXPORT_START
     return exports.export_bundle_shape(_written_archive(c), start, end or c.as_of, include_details)
 
 
-def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed the archive from stored summaries, then mark details and wellness for re-ingest."""
-    c = _ctx(spark, tables_dir)
-    seeded = c.store.write("raw_archive", exports.archive_backfill(_written_archive(c), c.table("activities"), c.now),
+def archive_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Seed the archive from stored summaries, then mark details and wellness for re-ingest.
+
+    Entries that an earlier backfill saved keep their time.
+    """
+    c = _ctx(spark, tables_dir, as_of)
+    seeded = c.store.write("raw_archive", exports.archive_backfill(_merged_archive(c), c.table("activities"), c.now),
                            partition_by=["source"])
     saved = c.store.read("activities")
     c.store.write("activities", (c.table("activities") if saved is None else saved).withColumn("details_synced", F.lit(False)))

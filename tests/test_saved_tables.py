@@ -54,6 +54,25 @@ def _payloads(spark, rows):
     return spark.createDataFrame([(a, s, k, None, dt.datetime(2024, 1, d), i, p, e) for i, (a, s, k, d, p, e) in enumerate(rows)], ENVELOPE)
 
 
+def test_backfill_seeds_the_archive_once_and_marks_all_for_ingest(spark, data_root, tmp_path):
+    schema = spark.read.parquet(f"{data_root}/sf0.001/activities.parquet").schema
+    start = dt.datetime(2024, 1, 5, 23, 30)
+    rows = [{"activity_id": i, "athlete_id": 1, "start_time_local": start, "raw": raw, "details_synced": True}
+            for i, raw in ((11, '{"made": "up"}'), (12, '{"also": "made up"}'), (13, None))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/activities.parquet")
+    _payloads(spark, [(1, "activity_summary", "11", 7, '{"activityId": 11}', None)]).write.parquet(f"{tmp_path}/payloads.parquet")
+    (tmp_path / "athletes.parquet").symlink_to(f"{data_root}/sf0.001/athletes.parquet")
+    want = {("11", None, dt.datetime(2024, 1, 7), '{"activityId": 11}'),
+            ("12", dt.date(2024, 1, 5), dt.datetime(2024, 3, 1), '{"also": "made up"}')}
+    for day in ("2024-03-01", "2024-04-01"):  # the second backfill finds nothing to add
+        out = jobs.archive_backfill(spark, str(tmp_path), as_of=day).collect()
+        assert len(out) == 2 and {(r.entity_key, r.ref_date, r.fetched_at, r.payload) for r in out} == want
+    store = JobContext(spark, str(tmp_path)).store
+    assert sorted((r.activity_id, r.details_synced) for r in store.read("activities").collect()) == [(11, False), (12, False), (13, False)]
+    cursors = {r.athlete_id: r.cursor for r in store.read("wellness_cursor").collect()}
+    assert 1 in cursors and set(cursors.values()) == {None}
+
+
 def test_profile_weight_after_an_empty_threshold_fetch(spark):
     threshold, profile = '{"power": {"weight": 70.0, "calendarDate": "2024-01-01"}}', '{"userData": {"weight": 71000.0}}'
     rows = [(1, "lactate_threshold", "latest", 1, threshold, None), (1, "lactate_threshold", "latest", 2, "{}", None), (1, "user_profile", "latest", 3, profile, None),
