@@ -53,3 +53,21 @@ def test_column_pruning_on_samples(spark, data_root):
 @pytest.mark.parametrize("name", ["recent_activities", "running_trends", "detail_backlog"])
 def test_top_n_uses_group_limit(spark, data_root, name):
     assert "WindowGroupLimit" in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+
+
+def _planned_curves(samples):
+    from pacework.operators.signals import power_curve
+
+    curves = power_curve(samples)
+    return curves, curves._jdf.queryExecution().executedPlan().toString()
+
+
+def _steady_rides(spark):
+    """Two rides at 100 W, sampled once a minute."""
+    return spark.range(80).selectExpr("id % 2 AS activity_id", "7L AS athlete_id", "30D * (id - id % 2) AS elapsed_s", "100D AS power_w")
+
+
+def test_power_curve_sorts_samples_once_and_lists_no_seconds(spark):
+    curves, plan = _planned_curves(_steady_rides(spark))
+    assert plan.count("Sort [") == 1 and "sequence(" not in plan and "Generate explode" not in plan
+    assert {r["max_avg_power_w"] for r in curves.collect()} == {100.0}

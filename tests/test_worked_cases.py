@@ -68,6 +68,15 @@ def test_power_curve_long_gap_is_held(spark):
     assert c[3600] == 100.6 and c[5] == 200.0 and c[60] == round((20 * 200 + 40 * 100) / 60, 1)
 
 
+def test_power_curve_windows_at_the_ends_of_the_grid(spark):
+    early = [(1, 1, float(t), None, None, None, 200.0 if t == 10 else 100.0) for t in range(10, 40)]
+    late = [(2, 1, float(t), None, None, None, 100.0 if t < 20 else 300.0) for t in range(10, 40)]
+    out = signals.power_curve(_samples(spark, early + late), (12, 35)).collect()
+    got = {(r["activity_id"], r["duration_s"]): r["max_avg_power_w"] for r in out}
+    # Seconds 0-11 and 0-34 of the first, 28-39 and 5-39 of the second.
+    assert got == {(1, 12): 191.7, (1, 35): 131.4, (2, 12): 300.0, (2, 35): 214.3}
+
+
 def test_power_curve_matches_brute_force(spark):
     import random
 
