@@ -64,10 +64,20 @@ def _planned_curves(samples):
 
 def _steady_rides(spark):
     """Two rides at 100 W, sampled once a minute."""
-    return spark.range(80).selectExpr("id % 2 AS activity_id", "7L AS athlete_id", "30D * (id - id % 2) AS elapsed_s", "100D AS power_w")
+    return spark.range(80).selectExpr("id % 2 AS activity_id", "7 + id % 2 AS athlete_id", "30D * (id - id % 2) AS elapsed_s", "100D AS power_w")
 
 
 def test_power_curve_sorts_samples_once_and_lists_no_seconds(spark):
     curves, plan = _planned_curves(_steady_rides(spark))
     assert plan.count("Sort [") == 1 and "sequence(" not in plan and "Generate explode" not in plan
     assert {r["max_avg_power_w"] for r in curves.collect()} == {100.0}
+
+
+def test_best_power_curve_sorts_samples_once(spark):
+    from pacework.operators.trends import best_power_curve
+
+    activities = spark.createDataFrame([(0, "cycling"), (1, "running")], "activity_id long, type_key string")
+    best = best_power_curve(_planned_curves(_steady_rides(spark))[0], activities.hint("broadcast"))
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "sequence(" not in plan
+    assert {tuple(r) for r in best.collect()} == {(7, d, 100.0) for d in (5, 15, 30, 60, 120, 300, 600, 1200, 1800)}
