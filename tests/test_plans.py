@@ -1,5 +1,7 @@
 """Plan checks: reports stay JVM-side, filters reach the scan, top-N uses group limits."""
 
+import re
+
 import pytest
 
 from pacework.plans import jobs
@@ -81,3 +83,9 @@ def test_best_power_curve_sorts_samples_once(spark):
     plan = best._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "sequence(" not in plan
     assert {tuple(r) for r in best.collect()} == {(7, d, 100.0) for d in (5, 15, 30, 60, 120, 300, 600, 1200, 1800)}
+
+
+def test_power_curve_deals_out_samples_that_lie_by_activity(spark):
+    curves, plan = _planned_curves(_steady_rides(spark).repartition("activity_id"))
+    assert re.search(r"hashpartitioning\(activity_id#\d+L, athlete_id#\d+L", plan)
+    assert curves.count() == 18
